@@ -24,4 +24,7 @@ def load(name: str) -> str:
         return text
     deps = [d.strip() for d in first[len("-- uses:"):].split(",") if d.strip()]
     ctes = ",\n".join(f"{d} as (\n{load(d)}\n)" for d in deps)
-    return f"with {ctes}\n{text}"
+    body = "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--")).strip()
+    if body[:5].lower() == "with ":
+        return f"with {ctes},\n{body[5:]}"
+    return f"with {ctes}\n{body}"

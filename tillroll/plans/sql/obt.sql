@@ -1,25 +1,11 @@
+-- uses: stg_orders, stg_customers, stg_stores, stg_employees, stg_order_items, stg_products
 -- The one-big-table of order lines over the six staging relations at the last batch.
-with
-c as (select * from cdc_customers where customer_id is not null
-      qualify row_number() over (partition by customer_id order by extracted_at desc) = 1),
-s as (select * from cdc_stores where store_id is not null
-      qualify row_number() over (partition by store_id order by extracted_at desc) = 1),
-e as (select * from cdc_employees where employee_id is not null
-      qualify row_number() over (partition by employee_id order by extracted_at desc) = 1),
-o as (select * from cdc_orders where order_id is not null
-      qualify row_number() over (partition by order_id order by extracted_at desc) = 1),
-p as (select * from (select * from cdc_products where product_id is not null
-      qualify row_number() over (partition by product_id order by extracted_at desc) = 1) where unit_price > 0),
-oi as (select *, cast(quantity * unit_price as decimal(21,2)) as line_amount from (
-      select * from cdc_order_items where order_item_id is not null
-      qualify row_number() over (partition by order_item_id order by extracted_at desc) = 1)
-      where quantity > 0 and unit_price > 0)
 select o.order_id, o.order_date, o.order_status, c.customer_id, c.first_name as customer_first_name,
        c.last_name as customer_last_name, s.store_id, s.store_name, e.employee_id, oi.order_item_id,
        oi.quantity, oi.unit_price, oi.line_amount, p.product_id, p.product_name, p.category as product_category
-from o
-left join c on o.customer_id = c.customer_id
-left join s on o.store_id = s.store_id
-left join e on o.employee_id = e.employee_id
-join oi on o.order_id = oi.order_id
-left join p on oi.product_id = p.product_id
+from stg_orders o
+left join stg_customers c on o.customer_id = c.customer_id
+left join stg_stores s on o.store_id = s.store_id
+left join stg_employees e on o.employee_id = e.employee_id
+join stg_order_items oi on o.order_id = oi.order_id
+left join stg_products p on oi.product_id = p.product_id

@@ -141,7 +141,8 @@ def replay_incremental_staging(landed: DataFrame, table: str) -> DataFrame:
         F.col("_first_run") | (F.col(UPDATED_AT) > F.coalesce(F.col("_mark_before"), ntz(SENTINEL_MARK)))
     )
     latest = landing.state_at(taken.drop("_mark_before", "_first_run"), key, keep_extracted_at=True)
-    return model.project(latest).withColumn(retail.PROCESSED_AT, F.col(EXTRACTED_AT)).drop(EXTRACTED_AT)
+    out = model.project(latest.withColumnRenamed(EXTRACTED_AT, "_run_at"))
+    return out.withColumnRenamed("_run_at", retail.PROCESSED_AT)
 
 
 def _incremental(table: str, spark, root, lake) -> DataFrame:
