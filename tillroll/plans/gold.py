@@ -102,12 +102,17 @@ def lakehouse_first_load(spark, root, run_ts=DEFAULT_RUN_TS, lake=None) -> DataF
     """
     c = JobContext(spark, root, lake=lake, run_ts=run_ts, label="first-load")
     lake = c.lake
-    staged = {}
-    for t in landing.SOURCE_TABLES:
-        bronze = lake.write("bronze", t.name, c.state(t.name))
-        staged[f"stg_{t.name}"] = lake.write("silver_t", f"stg_{t.name}", retail.STAGING[t.name].build(bronze, c.run_ts))
+    bronze = lake.write_many({("bronze", t.name): c.state(t.name) for t in landing.SOURCE_TABLES})
+    staged_w = lake.write_many({
+        ("silver_t", f"stg_{t.name}"): retail.STAGING[t.name].build(bronze[("bronze", t.name)], c.run_ts)
+        for t in landing.SOURCE_TABLES
+    })
+    staged = {name: df for (_, name), df in staged_w.items()}
     wide = lake.write("silver_b", "obt", retail.obt(staged))
-    for dim, src in first_snapshot_sources(c, wide, staged).items():
-        key = retail.DIM_KEYS[dim]
-        lake.write("gold", dim, snapshot(None, src.where(F.col(key).isNotNull()), key, validate=False))
-    return lake.write("gold", "fact_orders", retail.fact_rows(wide, c.run_ts))
+    gold = {
+        ("gold", dim): snapshot(None, src.where(F.col(retail.DIM_KEYS[dim]).isNotNull()), retail.DIM_KEYS[dim],
+                                validate=False)
+        for dim, src in first_snapshot_sources(c, wide, staged).items()
+    }
+    gold[("gold", "fact_orders")] = retail.fact_rows(wide, c.run_ts)
+    return lake.write_many(gold)[("gold", "fact_orders")]

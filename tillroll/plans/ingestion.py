@@ -137,8 +137,7 @@ def bronze_upsert(spark, root, lake=None) -> DataFrame:
 
 
 def _seed_bronze(c: JobContext, instant) -> None:
-    for t in SOURCE_TABLES:
-        c.lake.write("bronze", t.name, c.state(t.name, instant).select(*t.columns))
+    c.lake.write_many({("bronze", t.name): c.state(t.name, instant).select(*t.columns) for t in SOURCE_TABLES})
 
 
 def _with_total(report: DataFrame) -> DataFrame:
@@ -242,9 +241,8 @@ def sandbox_clone(spark, root, sandbox: str | None = None, lake=None) -> DataFra
 
     c = JobContext(spark, root, lake=lake, label="sandbox")
     sandbox = sandbox or f"sandbox_{uuid.uuid4().hex[:8]}"
-    bronze = {}
-    for t in SOURCE_TABLES:
-        bronze[t.name] = c.lake.write("bronze", t.name, c.state(t.name).select(*t.columns))
+    written = c.lake.write_many({("bronze", t.name): c.state(t.name).select(*t.columns) for t in SOURCE_TABLES})
+    bronze = {name: df for (_, name), df in written.items()}
     clone_tables(spark, bronze, sandbox, f"{c.lake.root}/sandbox/{sandbox}")
     rows = []
     for t in SOURCE_TABLES:

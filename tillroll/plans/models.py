@@ -14,7 +14,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.plans.context import JobContext
@@ -24,9 +24,9 @@ HOLDOUT_PERCENT = 20
 
 def latest_reviews(reviews: DataFrame) -> DataFrame:
     """Each review once: its row from the latest landed file."""
-    w = Window.partitionBy("review_id").orderBy(F.col("arrived_at").desc(), F.col("source_file").desc())
-    r = reviews.where(F.col("review_id").isNotNull())
-    return r.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    from tillroll.plans.reports import latest_review_rows
+
+    return latest_review_rows(reviews.where(F.col("review_id").isNotNull()))
 
 
 def rating_pipeline(num_features: int = 1 << 16) -> Pipeline:

@@ -213,12 +213,26 @@ def order_status_transitions(spark, root) -> DataFrame:
     )
 
 
+def latest_review_rows(reviews: DataFrame) -> DataFrame:
+    """Each review id once: its row of the latest landed file.
+
+    A file can carry one review id twice with different values; the tie is
+    broken by the higher rating, then product, customer and text, so the
+    choice is the same on every run.
+    """
+    w = Window.partitionBy("review_id").orderBy(
+        F.col("arrived_at").desc(), F.col("source_file").desc(), F.col("rating").desc_nulls_last(),
+        F.col("product_id").asc_nulls_last(), F.col("customer_id").asc_nulls_last(),
+        F.col("review_text").asc_nulls_last(),
+    )
+    return reviews.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+
 def review_rating_summary(spark, root) -> DataFrame:
     """Per product: counted reviews, mean rating, five-star count; each review once, ratings 1-5 only."""
     c = JobContext(spark, root)
     r = c.reviews().where(F.col("review_id").isNotNull() & F.col("product_id").isNotNull())
-    w = Window.partitionBy("review_id").orderBy(F.col("arrived_at").desc(), F.col("source_file").desc())
-    latest = r.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
+    latest = latest_review_rows(r)
     valid = latest.where(F.col("rating").between(1, 5))
     g = valid.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("reviews"),
