@@ -18,11 +18,12 @@ from tillroll.functions.scalars import normalized, ntz
 from tillroll.operators.incremental import upsert
 from tillroll.sources.landing import EXTRACTED_AT, UPDATED_AT, SourceTable
 from tillroll.sources.tables import Lake
-from tillroll.streaming.sinks import read_batches, write_batch_once
+from tillroll.streaming.sinks import ensure_folder, read_batches, write_batch_once
 
 
 def change_stream(spark: SparkSession, folder: str, table: SourceTable, max_files_per_trigger: int | None = None
                   ) -> DataFrame:
+    ensure_folder(spark, folder)
     r = spark.readStream.schema(table.landed_schema).option("recursiveFileLookup", "true").option(
         "maxFileAge", "36500d")
     if max_files_per_trigger:
