@@ -137,7 +137,7 @@ def _listings(sketches: DataFrame) -> DataFrame:
     rare_first = Window.partitionBy("doc_id").orderBy("count", "value")
     placed = values.join(common, "value").withColumn(
         "place", F.col("m") - F.count(F.lit(1)).over(Window.partitionBy("doc_id")) + F.row_number().over(rare_first) - 1)
-    slack = F.when(F.col("n_shingles") <= SKETCH * t * t, 0.0).otherwise(_noise(2 * t / (1 + t)))
+    slack = F.when(F.col("n_shingles") <= SKETCH * t, 0.0).otherwise(_noise(2 * t / (1 + t)))
     share = F.least(F.lit(1.0), (F.col("m") - F.col("place")) / F.col("m") + slack)
     most = F.col("n_shingles") * (share * ((1 + t) / t) - 1) + 1e-6
     return placed.withColumn("most", most).where(F.col("most") >= t * F.col("n_shingles") - 1e-6).select(
@@ -172,11 +172,14 @@ def links(sketches: DataFrame, docs: DataFrame) -> DataFrame:
     sizes = grouped.groupBy("value", "component").count()
     largest = sizes.groupBy("value").agg(F.max(F.struct("count", "component")).alias("top"), F.count(F.lit(1)).alias("groups")).where(
         "groups > 1").select("value", F.col("top.component").alias("top"))
-    outside = grouped.join(largest, "value").where("component != top").select(
-        "value", "top", F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("most").alias("most_a"),
-        F.col("component").alias("c_a"))
-    once = (F.col("component") == F.col("top")) | (F.col("a") < F.col("doc_id"))
-    rest = grouped.join(outside, "value").where(fits & once & (F.col("c_a") != F.col("component"))).select(
+    # Two documents are compared under the rarest value that lists both, and only there.
+    rarer = Window.partitionBy("doc_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    mixed = stored(grouped.join(largest, "value").withColumn("rarer", F.collect_list("value").over(rarer)), "mixed-lists")
+    outside = mixed.where("component != top").select(
+        "value", F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("most").alias("most_a"),
+        F.col("component").alias("c_a"), F.col("rarer").alias("rarer_a"))
+    once = ((F.col("component") == F.col("top")) | (F.col("a") < F.col("doc_id"))) & ~F.arrays_overlap("rarer", "rarer_a")
+    rest = mixed.join(outside, "value").where((F.col("c_a") != F.col("component")) & fits & once).select(
         F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
     pairs = stored(rest.join(stars, ["a", "b"], "left_anti"), "rest-pairs")
     return found if pairs.isEmpty() else found.union(verified(pairs, sketches, docs))
