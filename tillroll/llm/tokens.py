@@ -18,9 +18,9 @@ from tillroll.llm.words import text_slices
 
 # How the vocabulary's texts are split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 # A task forgets the words it has met when there are more than this.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 250_000
 
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True

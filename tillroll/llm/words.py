@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are hashed in slices of about this many bytes, which bounds a task's scratch memory.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 SHINGLE_WORDS = 5
 
 _STEP = 0x9E3779B97F4A7C15
