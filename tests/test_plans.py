@@ -4,8 +4,9 @@ import io
 import os
 from contextlib import redirect_stdout
 
-from tillroll.plans import ingestion
+from tillroll.plans import ingestion, reports, retail
 from tillroll.plans.context import JobContext
+from tillroll.sources import landing
 
 
 def plan(df) -> str:
@@ -31,9 +32,16 @@ def test_mark_stays_one_plan_as_a_scalar_subquery(spark, sf001):
 
 
 def test_wide_table_plan_has_no_cartesian_product_or_python(spark, sf001):
-    p = plan(JobContext(spark, sf001).obt())
+    c = JobContext(spark, sf001)
+    p = plan(retail.obt({f"stg_{t.name}": c.staged(t.name) for t in landing.SOURCE_TABLES}))
     assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
     assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
     assert "WindowGroupLimit" in p
     # Only the columns the wide table needs are read from order lines.
     assert "ReadSchema: struct<order_item_id:bigint,order_id:bigint,product_id:bigint,quantity:int,unit_price" in p
+
+
+def test_reports_read_the_written_wide_table(spark, sf001):
+    for report in (reports.daily_store_revenue, reports.monthly_category_revenue, reports.product_pair_affinity):
+        p = plan(report(spark, sf001))
+        assert "silver_b/obt" in p and "cdc_" not in p

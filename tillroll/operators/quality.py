@@ -106,8 +106,11 @@ def run_suite(tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
             if c.kind == "unique":
                 n = unique(df, c.column).agg(F.count(F.lit(1)).alias("failures"))
             elif c.kind == "relationships":
-                n = relationships(df, c.column, tables[c.parent], c.parent_column).agg(
-                    F.count(F.lit(1)).alias("failures")
+                # Rows are counted per key before the join, so a hot key is one row of it.
+                keys = df.groupBy(c.column).count()
+                parents = tables[c.parent].select(c.parent_column).distinct()
+                n = relationships(keys, c.column, parents, c.parent_column).agg(
+                    F.coalesce(F.sum("count"), F.lit(0)).alias("failures")
                 )
             elif c.kind in ("not_null", "range"):
                 continue

@@ -43,20 +43,21 @@ def check_quantity_range(spark, root) -> DataFrame:
 def checks_staging(spark, root) -> DataFrame:
     """The eighteen staging checks, one report row each; any failure blocks the wide table."""
     c = JobContext(spark, root)
-    return quality.run_suite(c.staged_all(), retail.staging_checks())
+    return quality.run_suite(c.staged_tables, retail.staging_checks())
 
 
 def checks_obt(spark, root) -> DataFrame:
     """The five wide-table checks, one report row each; any failure blocks the gold layer."""
     c = JobContext(spark, root)
-    return quality.run_suite({"obt": c.obt()}, retail.obt_checks())
+    return quality.run_suite({"obt": c.obt}, retail.obt_checks())
 
 
 def checks_fact(spark, root) -> DataFrame:
     """The six fact checks, run after the fact is built."""
     c = JobContext(spark, root)
-    wide = c.obt()
-    return quality.run_suite({"obt": wide, "fact_orders": retail.fact_rows(wide, c.run_ts)}, retail.fact_checks())
+    wide = c.obt
+    fact = c.lake.write("gold", "fact_orders", retail.fact_rows(wide, c.run_ts))
+    return quality.run_suite({"obt": wide, "fact_orders": fact}, retail.fact_checks())
 
 
 def newest_rows(c: JobContext, instant=None) -> DataFrame:

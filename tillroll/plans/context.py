@@ -59,15 +59,20 @@ class JobContext:
         """First-run staging of the table's source state at ``instant``."""
         return retail.STAGING[table].build(self.state(table, instant), run_ts if run_ts is not None else self.run_ts)
 
-    def staged_all(self, instant=None) -> dict[str, DataFrame]:
-        return {f"stg_{t.name}": self.staged(t.name, instant) for t in landing.SOURCE_TABLES}
-
-    def obt(self, instant=None, staged: dict[str, DataFrame] | None = None) -> DataFrame:
-        return retail.obt(staged or self.staged_all(instant))
+    @cached_property
+    def staged_tables(self) -> dict[str, DataFrame]:
+        """All staging tables, written to the lake once and read back."""
+        written = self.lake.write_many({("silver_t", f"stg_{t.name}"): self.staged(t.name) for t in landing.SOURCE_TABLES})
+        return {name: df for (_, name), df in written.items()}
 
+    @cached_property
+    def obt(self) -> DataFrame:
+        """The wide table, written to the lake once and read back.
 
-def ctx(spark: SparkSession, root: str, **kw) -> JobContext:
-    return JobContext(spark, root, **kw)
+        Its lookups join tables that were read from files, so Spark shuffles
+        both sides itself and can split the hot keys.
+        """
+        return self.lake.write("silver_b", "obt", retail.obt(self.staged_tables))
 
 
 def one_row_per_table(rows: list[DataFrame]) -> DataFrame:
@@ -75,7 +80,3 @@ def one_row_per_table(rows: list[DataFrame]) -> DataFrame:
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
-
-
-def table_label(name: str) -> Column:
-    return F.lit(name)

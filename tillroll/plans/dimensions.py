@@ -289,7 +289,7 @@ def fact_orders_incremental(spark, root, lake=None) -> DataFrame:
 def fact_with_product_version(spark, root) -> DataFrame:
     """Each fact line with the product version valid at its order date (catalogue as it was)."""
     c = JobContext(spark, root)
-    fact = retail.fact_rows(c.obt(), c.run_ts).select("order_item_id", "product_id", "order_date")
+    fact = retail.fact_rows(c.obt, c.run_ts).select("order_item_id", "product_id", "order_date")
     h = change_time_history(c, "products", retail.DIMENSIONS["dim_products"][1]).select(
         "product_id", "valid_from", "valid_to", "scd_id", F.col("unit_price").alias("list_price"),
         F.col("product_name").alias("version_name"),

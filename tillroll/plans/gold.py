@@ -45,7 +45,7 @@ ORPHAN_LINES_SPEC = {
 def build_obt(spark, root, run_ts=DEFAULT_RUN_TS, lake=None) -> DataFrame:
     """Rebuild the one-big-table of order lines from the six staged tables (overwritten per run)."""
     c = JobContext(spark, root, lake=lake, run_ts=run_ts, label="obt")
-    return c.lake.write("silver_b", "obt", c.obt())
+    return c.obt
 
 
 def _spec_job(spec: dict, spark, root, refs: list[str]) -> DataFrame:
@@ -68,19 +68,19 @@ def orphan_order_lines(spark, root) -> DataFrame:
 def eph_customers(spark, root, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Distinct customers of the wide table, stamped with the run instant (not stored)."""
     c = JobContext(spark, root, run_ts=run_ts)
-    return retail.eph_customers(c.obt(), c.run_ts)
+    return retail.eph_customers(c.obt, c.run_ts)
 
 
 def eph_orders(spark, root, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Distinct orders of the wide table, stamped with the run instant (not stored)."""
     c = JobContext(spark, root, run_ts=run_ts)
-    return retail.eph_orders(c.obt(), c.run_ts)
+    return retail.eph_orders(c.obt, c.run_ts)
 
 
 def build_fact_orders(spark, root, run_ts=DEFAULT_RUN_TS, lake=None) -> DataFrame:
     """First load of the order-line fact from the wide table, keyed on order_item_id."""
     c = JobContext(spark, root, lake=lake, run_ts=run_ts, label="fact")
-    return c.lake.write("gold", "fact_orders", retail.fact_rows(c.obt(), c.run_ts))
+    return c.lake.write("gold", "fact_orders", retail.fact_rows(c.obt, c.run_ts))
 
 
 def first_snapshot_sources(c: JobContext, wide: DataFrame, staged: dict[str, DataFrame]) -> dict[str, DataFrame]:

@@ -261,15 +261,16 @@ def sandbox_clone(spark, root, sandbox: str | None = None, lake=None) -> DataFra
 def adhoc_layer_sql(spark, root, query: str | None = None, lake=None) -> DataFrame:
     """Run ad-hoc SQL over the bronze, staging, wide and gold tables by table name.
 
-    Builds the layers with a first load, registers every current table as a
-    view and runs ``query`` (default: row counts of every table).
+    Registers every current table of ``lake`` as a view and runs ``query``
+    (default: row counts of every table); the lake itself is not changed.
+    Without a lake, a new one is built from the landing folder first.
     """
     from tillroll.plans.gold import lakehouse_first_load
 
     c = JobContext(spark, root, lake=lake, label="adhoc")
-    lakehouse_first_load(spark, root, lake=c.lake)
-    reviews = c.lake.write("bronze", "reviews", c.reviews())
-    reviews.createOrReplaceTempView("reviews")
+    if lake is None:
+        lakehouse_first_load(spark, root, lake=c.lake)
+        c.lake.write("bronze", "reviews", c.reviews()).createOrReplaceTempView("reviews")
     views = c.lake.register_views(("bronze", "silver_t", "silver_b", "gold"), prefix_layer=True)
     if query is None:
         query = " UNION ALL ".join(

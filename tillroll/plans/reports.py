@@ -22,7 +22,7 @@ TOP_PRODUCTS = 10
 
 
 def _fact(c: JobContext) -> DataFrame:
-    return retail.fact_rows(c.obt(), c.run_ts)
+    return retail.fact_rows(c.obt, c.run_ts)
 
 
 def daily_store_revenue(spark, root, run_ts=DEFAULT_RUN_TS) -> DataFrame:
@@ -39,11 +39,8 @@ def daily_store_revenue(spark, root, run_ts=DEFAULT_RUN_TS) -> DataFrame:
 def monthly_category_revenue(spark, root, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Per month and normalised category: lines, units, revenue and the category's share of the month."""
     c = JobContext(spark, root, run_ts=run_ts)
-    wide = c.obt()
-    fact = retail.fact_rows(wide, c.run_ts).join(
-        wide.select("order_item_id", "product_category"), "order_item_id"
-    )
-    g = fact.groupBy(month_start("order_date").alias("month"), normalized("product_category").alias("category")).agg(
+    wide = c.obt
+    g = wide.groupBy(month_start("order_date").alias("month"), normalized("product_category").alias("category")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").cast("bigint").alias("units"),
         F.sum("line_amount").alias("revenue"),
@@ -55,7 +52,7 @@ def monthly_category_revenue(spark, root, run_ts=DEFAULT_RUN_TS) -> DataFrame:
 def top_products_by_revenue(spark, root, top: int = TOP_PRODUCTS) -> DataFrame:
     """The top products by revenue in each normalised category (ties by product id)."""
     c = JobContext(spark, root)
-    g = c.obt().where(F.col("product_id").isNotNull()).groupBy(
+    g = c.obt.where(F.col("product_id").isNotNull()).groupBy(
         normalized("product_category").alias("category"), "product_id"
     ).agg(F.sum("line_amount").alias("revenue"), F.sum("quantity").cast("bigint").alias("units"))
     w = Window.partitionBy("category").orderBy(F.col("revenue").desc(), F.col("product_id").asc())
@@ -245,7 +242,7 @@ def review_rating_summary(spark, root) -> DataFrame:
 
 # -- approximate reports (bounded memory per group) ---------------------------------------
 
-def approx_distinct_customers(spark, root, rsd: float = 0.02, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+def approx_distinct_customers(spark, root, rsd: float = 0.01, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Estimated distinct customers per store and month (HyperLogLog++), exact line counts."""
     c = JobContext(spark, root, run_ts=run_ts)
     return _fact(c).groupBy("store_id", month_start("order_date").alias("month")).agg(
