@@ -68,6 +68,15 @@ def test_equal_texts_share_a_group_and_colliding_hashes_do_not(odd):
     assert sorted(r.doc_id for r in exact_duplicates.without_copies(odd.where("doc_id <= 2")).collect()) == [1]
 
 
+def test_rows_without_an_id_or_with_a_shared_one_are_judged_by_their_text(spark):
+    a, b, c, d = (" ".join(prose(s, 60)) for s in range(4))
+    rows = [(1, a), (None, a), (None, b), (5, a), (5, c), (7, d), (7, d), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for keep, copies in ((exact_duplicates.without_copies, 1), (near_duplicates.without_near_copies, 2)):
+        left = Counter((r.doc_id, r.text) for r in keep(docs).collect())
+        assert left == {(1, a): 1, (None, b): 1, (5, c): 1, (7, d): copies, (None, None): 1}
+
+
 def test_near_copies_match_all_pairs(spark):
     texts = {}
     for family in range(12):

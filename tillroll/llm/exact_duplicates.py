@@ -62,14 +62,17 @@ def copies_in_documents(spark: SparkSession, folder: str) -> DataFrame:
 def without_copies(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each text, that of the smallest doc_id, in its own columns.
 
-    Of rows that repeat this id and text, one stays.
+    Of rows that repeat this id and text, one stays.  Rows without an id, and
+    rows that share an id but not the text, are judged by their own text.
     """
-    found = find_copies(docs.select("doc_id", "text")).select(F.col("doc_id").alias("_id"), "group_size", "kept")
-    gone = stored(found.where("NOT kept").select("_id").distinct(), "dropped-copies")
-    left = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
-    repeated = stored(left.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_id")), "repeated-ids")
+    copies = stored(
+        find_copies(docs.select("doc_id", "text")).where("group_size > 1")
+        .select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_copied"), "kept"), "copies")
+    this_row = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_sha256") == F.col("_copied"))
+    hashed = docs.withColumn("_sha256", F.sha2(normalised(F.col("text")), 256))
+    left = hashed.join(copies.where("NOT kept").drop("kept").distinct(), this_row, "left_anti")
+    repeated = stored(copies.where("kept").groupBy("_id", "_copied").count().where("count > 1").drop("count"), "repeated-rows")
     if repeated.isEmpty():
-        return left
-    again = F.col("doc_id").eqNullSafe(F.col("_id"))
-    texts = left.join(repeated, again, "left_semi").withColumn("_text", normalised(F.col("text"))).dropDuplicates(["doc_id", "_text"])
-    return left.join(repeated, again, "left_anti").unionByName(texts.drop("_text"))
+        return left.drop("_sha256")
+    once = left.join(repeated, this_row, "left_semi").dropDuplicates(["doc_id", "_sha256"])
+    return left.join(repeated, this_row, "left_anti").unionByName(once).drop("_sha256")

@@ -39,7 +39,7 @@ PERCENT = 85
 # Sketches are samples: shares taken from them may be off by this many standard deviations (1 in 100,000 is more).
 DEVIATIONS = 4.5
 
-SIGNATURE = "doc_id long, n_shingles long, set_hash string, sketch array<long>"
+SIGNATURE = "doc_id long, text_md5 string, n_shingles long, set_hash string, sketch array<long>"
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -58,8 +58,9 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes.append(hashlib.blake2b(s.tobytes(), digest_size=16).hexdigest())
             sketches.append(s[:SKETCH].copy())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(hashes), pa.array(sketches, pa.list_(pa.int64()))],
-            names=["doc_id", "n_shingles", "set_hash", "sketch"])
+            [batch.column("doc_id"), batch.column("text_md5"), pa.array(sizes, pa.int64()), pa.array(hashes, pa.string()),
+             pa.array(sketches, pa.list_(pa.int64()))],
+            names=["doc_id", "text_md5", "n_shingles", "set_hash", "sketch"])
 
 
 def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,8 +186,13 @@ def links(sketches: DataFrame, docs: DataFrame) -> DataFrame:
     return found if pairs.isEmpty() else found.union(verified(pairs, sketches, docs))
 
 
+def text_md5() -> Column:
+    """Tells rows apart that share an id, or have none."""
+    return F.md5(F.coalesce("text", F.lit(""))).alias("text_md5")
+
+
 def find_near_copies(docs: DataFrame) -> DataFrame:
-    """Group near-duplicates: doc_id, n_shingles, component_id, kept; one row per row of ``docs`` (doc_id, text).
+    """Group near-duplicates: doc_id, text_md5, n_shingles, component_id, kept; one row per row of ``docs`` (doc_id, text).
 
     A-Z count as a-z.  A text of one to four words has one shingle, all its
     words.  Null texts and texts without words have none and stay alone.
@@ -195,7 +201,7 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     joins a group of equal texts, but doesn't link others.  An empty table
     gives an empty result.
     """
-    signed = stored(docs.select("doc_id", "text").mapInArrow(_signatures, SIGNATURE), "signatures")
+    signed = stored(docs.select("doc_id", "text", text_md5()).mapInArrow(_signatures, SIGNATURE), "signatures")
     sets = stored(signed.where("n_shingles > 0").groupBy("set_hash").agg(
         F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")), "shingle-groups")
     sketches = signed.join(sets.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
@@ -207,16 +213,17 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     return (
         signed.drop("sketch").join(classes, "set_hash", "left")
         .withColumn("component_id", F.coalesce("component", "doc_id"))
-        .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+        .select("doc_id", "text_md5", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
     )
 
 
 def near_copies_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the whole corpus."""
-    return find_near_copies(documents(spark, folder))
+    return find_near_copies(documents(spark, folder)).drop("text_md5")
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """The documents that :func:`find_near_copies` keeps, in their own columns."""
-    gone = stored(find_near_copies(docs).where("NOT kept").select(F.col("doc_id").alias("_id")).distinct(), "dropped-near")
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    gone = stored(find_near_copies(docs).where("NOT kept").select(
+        F.col("doc_id").alias("_id"), F.col("text_md5").alias("_md5")).distinct(), "dropped-near")
+    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_md5() == F.col("_md5")), "left_anti")
