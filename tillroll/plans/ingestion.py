@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,6 +141,18 @@ def _seed_bronze(c: JobContext, instant) -> None:
     c.lake.write_many({("bronze", t.name): c.state(t.name, instant).select(*t.columns) for t in SOURCE_TABLES})
 
 
+class IngestError(RuntimeError):
+    """Some tables could not be ingested; the others were."""
+
+
+def require_all_ingested(report: DataFrame) -> DataFrame:
+    """Pass on an ingestion report (a row per table), or raise with the name and error of every table that failed."""
+    failed = report.where("error IS NOT NULL").orderBy("table_name").collect()
+    if failed:
+        raise IngestError("; ".join(f"{r['table_name']}: {r['error']}" for r in failed))
+    return report
+
+
 def _with_total(report: DataFrame) -> DataFrame:
     r = report.select("table_name", "rows_ingested", "bronze_rows")
     total = r.agg(F.lit("total").alias("table_name"), F.sum("rows_ingested").cast("bigint").alias("rows_ingested"),
@@ -148,11 +161,14 @@ def _with_total(report: DataFrame) -> DataFrame:
 
 
 def cdc_ingest_all(spark, root, bronze_at="2026-06-29 03:00:00", source_at=None, lake=None) -> DataFrame:
-    """One change-capture run over the six tables, with bronze as of ``bronze_at``."""
+    """One change-capture run over the six tables, with bronze as of ``bronze_at``.
+
+    If a table fails, the others are still written before the run raises.
+    """
     c = JobContext(spark, root, lake=lake, label="ingest")
     _seed_bronze(c, bronze_at)
     report = ingest_all(spark, c.lake, SOURCE_TABLES, landing_extractor(spark, root, source_at))
-    return _with_total(report)
+    return _with_total(require_all_ingested(report))
 
 
 def cdc_ingest_restart(spark, root, bronze_at="2026-06-29 03:00:00", source_at=None, lake=None) -> DataFrame:
@@ -160,8 +176,8 @@ def cdc_ingest_restart(spark, root, bronze_at="2026-06-29 03:00:00", source_at=N
     c = JobContext(spark, root, lake=lake, label="restart")
     _seed_bronze(c, bronze_at)
     extract = landing_extractor(spark, root, source_at)
-    ingest_all(spark, c.lake, SOURCE_TABLES[:3], extract)
-    report = ingest_all(spark, c.lake, SOURCE_TABLES, extract)
+    require_all_ingested(ingest_all(spark, c.lake, SOURCE_TABLES[:3], extract))
+    report = require_all_ingested(ingest_all(spark, c.lake, SOURCE_TABLES, extract))
     return report.select("table_name", "rows_ingested", "bronze_rows")
 
 
@@ -215,35 +231,45 @@ def clone_tables(spark: SparkSession, tables: dict[str, DataFrame], sandbox: str
                  source_namespace: str = "bronze") -> None:
     """Copy tables into a sandbox database, replacing an earlier sandbox of that name.
 
-    The sandbox is a catalog database whose data lives under ``location``;
-    refusing a sandbox named like the source keeps experiments off the
-    source tables.
+    The copies are files under ``location``, a folder that doesn't exist yet,
+    registered in the catalog as external tables.  Refusing a sandbox named
+    like the source keeps experiments off the source tables.
     """
     if not _IDENT.match(sandbox):
         raise ValueError(f"bad sandbox name {sandbox!r}")
     if sandbox.lower() == source_namespace.lower():
         raise ValueError("the sandbox must differ from the source namespace")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {sandbox} LOCATION '{location}'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {sandbox}")
     for name, df in tables.items():
-        df.write.mode("overwrite").format("parquet").saveAsTable(f"{sandbox}.{name}")
+        df.write.parquet(f"{location}/{name}")
+    empty_sandbox(spark, sandbox)
+    for name in tables:
+        spark.catalog.createTable(f"{sandbox}.{name}", path=f"{location}/{name}", source="parquet")
+
 
+def empty_sandbox(spark: SparkSession, sandbox: str) -> None:
+    """Take all tables of a sandbox out of the catalog.
 
-def drop_sandbox(spark: SparkSession, sandbox: str) -> None:
-    """Drop a sandbox database and its tables."""
+    Their files stay, for whoever manages the storage to remove.  A database
+    that holds tables of another kind is no sandbox and is left as it is.
+    """
     if not _IDENT.match(sandbox):
         raise ValueError(f"bad sandbox name {sandbox!r}")
-    spark.sql(f"DROP DATABASE IF EXISTS {sandbox} CASCADE")
+    tables = [t for t in spark.catalog.listTables(sandbox) if not t.isTemporary]
+    other = [t.name for t in tables if t.tableType != "EXTERNAL"]
+    if other:
+        raise ValueError(f"{sandbox} is not a sandbox: it owns the files of {', '.join(other)}")
+    for t in tables:
+        spark.sql(f"DROP TABLE {sandbox}.`{t.name}`")
 
 
 def sandbox_clone(spark, root, sandbox: str | None = None, lake=None) -> DataFrame:
     """Copy bronze into a sandbox and compare: per table source rows, clone rows, same content."""
-    import uuid
-
     c = JobContext(spark, root, lake=lake, label="sandbox")
     sandbox = sandbox or f"sandbox_{uuid.uuid4().hex[:8]}"
     written = c.lake.write_many({("bronze", t.name): c.state(t.name).select(*t.columns) for t in SOURCE_TABLES})
     bronze = {name: df for (_, name), df in written.items()}
-    clone_tables(spark, bronze, sandbox, f"{c.lake.root}/sandbox/{sandbox}")
+    clone_tables(spark, bronze, sandbox, f"{c.lake.root}/sandbox/{sandbox}-{uuid.uuid4().hex[:8]}")
     rows = []
     for t in SOURCE_TABLES:
         src, cl = bronze[t.name], spark.table(f"{sandbox}.{t.name}")
