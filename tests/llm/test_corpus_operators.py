@@ -43,7 +43,7 @@ def every_operator(docs, labels):
         "mixture": lambda: mixture.training_order(mixture.mix(docs)), "packing": lambda: packing.pack_corpus(docs, tokenizer),
         "urls": lambda: url_filter.judge_urls(pages), "near": lambda: near_duplicates.find_near_copies(docs),
         "licences": lambda: licences.find_licences(docs),
-        "model": lambda: language_model.score(docs, language_model.train(docs)),
+        "model": lambda: language_model.score(docs, F.col("doc_id") != 6),
         "quality": lambda: quality.good(docs, labels), "language": lambda: language_id.identify(docs, language_id.learn(docs)),
         "fingerprints": lambda: merkle.compare_with_edits(docs), "copies": lambda: exact_duplicates.find_copies(docs),
     }
@@ -128,35 +128,50 @@ def test_mix_reaches_its_targets(spark):
 
 def test_model_matches_counts_and_sums_to_one(spark):
     texts = [" ".join(random.Random(i).choices(["a", "b", "c", "D", "e"], [8, 4, 2, 1, 1], k=12)) for i in range(80)]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    model = language_model.train(docs)
+    # After each of these beginnings, some text goes on with every word, an unknown one, or ends.
+    beginnings = ["", "a", "a b", "b zzz", "e d"]
+    probes = [f"{start} {w}".strip() for start in beginnings for w in ("a", "b", "c", "d", "e", "zzz", "")]
+    docs = spark.createDataFrame(list(enumerate(texts + probes)), "doc_id long, text string")
+    learned = F.col("doc_id") < len(texts)
     counts = Counter(w for t in texts for w in [*t.lower().split(), "</s>"])
     n, v = sum(counts.values()), len(counts)
-    row = language_model.score(docs, model).where("doc_id = 5").first()
+    rows = {r.doc_id: r for r in language_model.score(docs, learned).collect()}
     base = sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in [*texts[5].lower().split(), "</s>"])
-    assert (row.n_tokens, row.n_known) == (13, 13) and math.isclose(row.base_score, base)
-    # After any context, the chances of all words, the end and an unknown word add up to 1.
-    for context in ("", "a", "a b", "b zzz", "e d"):
-        probes = [f"{context} {w}".strip() for w in ("a", "b", "c", "d", "e", "zzz")]
-        value = {t: _before_end(model, t) for t in [*probes, context]}
-        end = _last(model, context)
-        assert math.isclose(sum(10 ** (value[p] - value[context]) for p in probes) + end, 1, rel_tol=1e-6)
-
-
-def _token_values(model, text):
-    raw = pa.array([text]).cast(pa.large_binary())[0].as_py()
-    import numpy as np
-    words, starts = language_model.tokens(np.frombuffer(raw, dtype=np.uint8), np.array([0, len(raw)]))
-    value, kept = language_model.score_tokens(model.levels, words, starts)
-    return value + np.where(kept, 0.0, math.log10(model.unseen))
-
-
-def _before_end(model, text):
-    return float(_token_values(model, text)[:-1].sum())
-
-
-def _last(model, text):
-    return float(10 ** _token_values(model, text)[-1])
+    assert (rows[5].n_tokens, rows[5].n_known, rows[5].train_tokens) == (13, 13, n) and math.isclose(rows[5].base_score, base)
+    expected = katz([[*t.lower().split(), "</s>"] for t in texts])
+    for i, text in enumerate(texts + probes):
+        words = ["<s>", "<s>", *text.lower().split(), "</s>"]
+        chances = [expected(tuple(words[j - 2:j + 1])) for j in range(2, len(words))]
+        assert math.isclose(rows[i].score, sum(map(math.log10, chances)), rel_tol=1e-9)
+    for start in beginnings:
+        context = tuple(["<s>", "<s>", *start.split()][-2:])
+        assert math.isclose(sum(expected((*context, w)) for w in [*counts, "zzz"]), 1, rel_tol=1e-9)
+
+
+def katz(texts):
+    """Chance of the last word of a tuple after the others, by plain recursion over counts."""
+    grams = {n: Counter(tuple(padded[i - n + 1:i + 1]) for t in texts for padded in [["<s>", "<s>", *t]]
+                        for i in range(2, len(padded))) for n in (1, 2, 3)}
+    factors = {n: language_model.discounts(Counter(grams[n].values())) for n in grams}
+
+    def discounted(gram):
+        count = grams[len(gram)][gram]
+        return count * (factors[len(gram)][count] if count <= language_model.DISCOUNTED else 1)
+
+    def chance(gram):
+        seen = {g: discounted(g) for g in grams[len(gram)] if g[:-1] == gram[:-1]}
+        total = sum(grams[len(gram)][g] for g in seen)
+        if len(gram) == 1:
+            left = total - sum(seen.values())
+            total, left = (total, left) if left > 0 else (total + 1, 1)
+            return seen.get(gram, left) / total
+        if gram in seen:
+            return seen[gram] / (total + 1)
+        if not seen:
+            return chance(gram[1:])
+        return (1 - sum(seen.values()) / (total + 1)) / (1 - sum(chance(g[1:]) for g in seen)) * chance(gram[1:])
+
+    return chance
 
 
 def test_urls_follow_the_longest_rule_and_else_the_models(spark):
