@@ -100,30 +100,36 @@ def landing_duplicates(spark, root) -> DataFrame:
     return one_row_per_table(rows)
 
 
-def late_rows(c: JobContext, table: str) -> DataFrame:
-    """Rows of one table no newer than the bronze high-water mark just before their batch.
+def rows_with_marks(c: JobContext, table: str) -> DataFrame:
+    """Landed rows of one table with mark_before, the bronze high-water mark just before their batch.
 
     The mark before batch b is the largest ``updated_at`` over the state at
     the previous batch, i.e. over the rows current in that run; it is
-    computed for every run at once with a dyadic interval maximum.
+    computed for every run at once with a dyadic interval maximum.  The first
+    batch has none.
     """
     key = landing.BY_NAME[table].key
     rows = landing.distinct_versions(c.landed(table), key)
     runs = landing.batch_instants(rows.select(EXTRACTED_AT)).cache()
     n = runs.count()
-    axis = RunAxis(runs, n)
-    iv = table_intervals(c, axis, table)
+    iv = table_intervals(c, RunAxis(runs, n), table)
     marks = interval_max(iv, UPDATED_AT, n).select(
-        (F.col("run_idx") + 1).alias("run_idx"), F.col(UPDATED_AT).alias("_mark_before")
+        (F.col("run_idx") + 1).alias("run_idx"), F.col(UPDATED_AT).alias("mark_before")
     )
     # At most one row per run: small by construction.
-    probe = iv.join(F.broadcast(marks), "run_idx")
-    late = probe.where(F.col(UPDATED_AT) <= F.col("_mark_before"))
-    return late.agg(
+    return iv.join(F.broadcast(marks), "run_idx", "left")
+
+
+LATE = f"{UPDATED_AT} <= mark_before"
+MAX_LAG = f"cast(max(timestampdiff(SECOND, {UPDATED_AT}, mark_before)) filter (where {LATE}) as bigint)"
+
+
+def late_rows(c: JobContext, table: str) -> DataFrame:
+    """One table's rows no newer than the mark before their batch, counted."""
+    return rows_with_marks(c, table).where(LATE).agg(
         F.count(F.lit(1)).cast("bigint").alias("late_rows"),
-        F.count_distinct(F.col(key)).cast("bigint").alias("late_keys"),
-        F.max(F.timestamp_diff("SECOND", F.col(UPDATED_AT), F.col("_mark_before"))).cast("bigint").alias(
-            "max_lag_seconds"),
+        F.count_distinct(F.col(landing.BY_NAME[table].key)).cast("bigint").alias("late_keys"),
+        F.expr(MAX_LAG).alias("max_lag_seconds"),
     ).select(F.lit(table).alias("table_name"), "late_rows", "late_keys", "max_lag_seconds")
 
 
@@ -131,3 +137,14 @@ def late_rows_report(spark, root) -> DataFrame:
     """Per table: landed rows a strict change-time cursor misses, the keys concerned and the worst lag."""
     c = JobContext(spark, root)
     return one_row_per_table([late_rows(c, t.name) for t in SOURCE_TABLES])
+
+
+def late_rows_by_day(spark, root) -> DataFrame:
+    """Per table and landing day: landed rows, those a strict change-time cursor misses, and the worst lag."""
+    c = JobContext(spark, root)
+    return one_row_per_table([
+        rows_with_marks(c, t.name).groupBy(F.col(EXTRACTED_AT).cast("date").alias("landing_day")).agg(
+            F.count(F.lit(1)).alias("landed_rows"), F.count_if(F.expr(LATE)).alias("late_rows"), F.expr(MAX_LAG).alias("max_lag_seconds"),
+        ).select(F.lit(t.name).alias("table_name"), "landing_day", "landed_rows", "late_rows", "max_lag_seconds")
+        for t in SOURCE_TABLES
+    ])

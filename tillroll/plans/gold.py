@@ -9,6 +9,7 @@ from tillroll.operators.history import snapshot
 from tillroll.operators.wide import build_wide, parse_spec
 from tillroll.plans import retail
 from tillroll.plans.context import DEFAULT_RUN_TS, JobContext
+from tillroll.plans.reports import latest_review_rows
 from tillroll.sources import landing
 
 # An item-grain wide table: each staged line with its order's status and its
@@ -41,11 +42,59 @@ ORPHAN_LINES_SPEC = {
     ],
 }
 
+# The shipped wide table's joins with one more: the store each employee belongs to, to see who sells away from home.
+HOME_STORE_SPEC = {
+    "base": retail.OBT_SPEC["base"],
+    "joins": [
+        *retail.OBT_SPEC["joins"],
+        {"ref": "stg_stores", "alias": "home", "type": "left", "on": "e.store_id = home.store_id"},
+    ],
+    "columns": [
+        {"expr": "oi.order_item_id", "alias": "order_item_id"},
+        {"expr": "o.order_id", "alias": "order_id"},
+        {"expr": "o.order_date", "alias": "order_date"},
+        {"expr": "c.loyalty_tier", "alias": "loyalty_tier"},
+        {"expr": "s.store_id", "alias": "store_id"},
+        {"expr": "s.region", "alias": "region"},
+        {"expr": "e.employee_id", "alias": "employee_id"},
+        {"expr": "home.store_id", "alias": "home_store_id"},
+        {"expr": "home.store_id <> s.store_id", "alias": "away"},
+        {"expr": "p.brand", "alias": "brand"},
+        {"expr": "oi.line_amount", "alias": "line_amount"},
+    ],
+}
+
 
-def build_obt(spark, root, run_ts=DEFAULT_RUN_TS, lake=None) -> DataFrame:
-    """Rebuild the one-big-table of order lines from the six staged tables (overwritten per run)."""
+def build_obt(spark, root, run_ts=DEFAULT_RUN_TS, lake=None, spec: dict | None = None) -> DataFrame:
+    """Rebuild the one-big-table of order lines from the six staged tables (overwritten per run).
+
+    ``spec`` replaces the shipped join specification for this run only.
+    """
     c = JobContext(spark, root, lake=lake, run_ts=run_ts, label="obt")
-    return c.obt
+    return c.obt if spec is None else c.lake.write("silver_b", "obt", retail.obt(c.staged_tables, spec))
+
+
+def obt_with_home_stores(spark, root) -> DataFrame:
+    """The wide table of one run with each employee's home store."""
+    return build_obt(spark, root, spec=HOME_STORE_SPEC)
+
+
+def gold_reviews(spark, root, lake=None) -> DataFrame:
+    """One current row per review, with its product's name and when the reviewer first bought the product.
+
+    A review is verified if that purchase was on or before the review's date.
+    Ratings outside 1 to 5 become null.
+    """
+    c = JobContext(spark, root, lake=lake, label="reviews")
+    reviews = latest_review_rows(c.reviews().where(F.col("review_id").isNotNull()))
+    purchases = c.obt.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()).groupBy(
+        "customer_id", "product_id").agg(F.min("order_date").alias("purchased_at"))
+    names = c.staged_tables["stg_products"].select("product_id", "product_name")
+    published = reviews.join(purchases, ["customer_id", "product_id"], "left").join(names, "product_id", "left").select(
+        "review_id", "product_id", "product_name", "customer_id",
+        F.when(F.col("rating").between(1, 5), F.col("rating")).alias("rating"), "review_date", "review_text", "purchased_at",
+        F.coalesce(F.col("purchased_at").cast("date") <= F.col("review_date"), F.lit(False)).alias("verified"))
+    return c.lake.write("gold", "reviews", published)
 
 
 def _spec_job(spec: dict, spark, root, refs: list[str]) -> DataFrame:

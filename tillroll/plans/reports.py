@@ -153,6 +153,32 @@ def product_pair_affinity(spark, root, min_support: int = PAIR_MIN_SUPPORT, run_
     )
 
 
+def product_pair_affinity_by_category(spark, root) -> DataFrame:
+    """Pairs of products of one normalised category bought in the same order, with support and lift within it.
+
+    Lines without a category form one of their own.  A staged product has one
+    category, so a product's orders are counted by its id alone.
+    """
+    c = JobContext(spark, root)
+    baskets = c.lake.write("reports", "baskets", c.obt.where(F.col("product_id").isNotNull()).select(
+        normalized("product_category").alias("category"), "order_id", "product_id").distinct())
+    orders = baskets.groupBy(F.col("category").alias("_category")).agg(F.count_distinct("order_id").alias("n"))
+    bought = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    a = baskets.withColumnRenamed("product_id", "product_a")
+    b = baskets.select(F.col("category").alias("_category"), "order_id", F.col("product_id").alias("product_b"))
+    pairs = (
+        a.join(b, "order_id").where(F.col("category").eqNullSafe(F.col("_category")) & (F.col("product_a") < F.col("product_b")))
+        .groupBy("category", "product_a", "product_b").agg(F.count(F.lit(1)).alias("together"))
+    )
+    return (
+        pairs.join(bought.toDF("product_a", "n_a"), "product_a").join(bought.toDF("product_b", "n_b"), "product_b")
+        .join(orders, F.col("category").eqNullSafe(F.col("_category")))
+        .select("category", "product_a", "product_b", "together",
+                (F.col("together") / F.col("n")).alias("support"),
+                (F.col("together") * F.col("n") / (F.col("n_a") * F.col("n_b"))).alias("lift"))
+    )
+
+
 def customer_cohort_retention(spark, root, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Customers of each first-order month active in each later month."""
     c = JobContext(spark, root, run_ts=run_ts)
@@ -210,26 +236,25 @@ def order_status_transitions(spark, root) -> DataFrame:
     )
 
 
-def latest_review_rows(reviews: DataFrame) -> DataFrame:
-    """Each review id once: its row of the latest landed file.
+# After the landing instant, these decide which of a review's rows is current: the highest counts, null being lowest.
+REVIEW_COLUMNS = ("rating", "product_id", "customer_id", "review_date", "review_text")
+
 
-    A file can carry one review id twice with different values; the tie is
-    broken by the higher rating, then product, customer and text, so the
-    choice is the same on every run.
+def latest_review_rows(reviews: DataFrame, columns: tuple[str, ...] = REVIEW_COLUMNS) -> DataFrame:
+    """Each review id once, with ``columns`` of its row that landed last.
+
+    A file can carry one review id twice with different values; then the row
+    that is higher in ``columns``, compared in their order, counts.
     """
-    w = Window.partitionBy("review_id").orderBy(
-        F.col("arrived_at").desc(), F.col("source_file").desc(), F.col("rating").desc_nulls_last(),
-        F.col("product_id").asc_nulls_last(), F.col("customer_id").asc_nulls_last(),
-        F.col("review_text").asc_nulls_last(),
-    )
-    return reviews.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    newest = F.max(F.struct("arrived_at", *columns)).alias("newest")
+    return reviews.groupBy("review_id").agg(newest).select("review_id", "newest.*")
 
 
 def review_rating_summary(spark, root) -> DataFrame:
     """Per product: counted reviews, mean rating, five-star count; each review once, ratings 1-5 only."""
     c = JobContext(spark, root)
     r = c.reviews().where(F.col("review_id").isNotNull() & F.col("product_id").isNotNull())
-    latest = latest_review_rows(r)
+    latest = latest_review_rows(r, ("rating", "product_id"))
     valid = latest.where(F.col("rating").between(1, 5))
     g = valid.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("reviews"),
@@ -262,15 +287,15 @@ def approx_order_value_quantiles(spark, root, accuracy: int = 10000, run_ts=DEFA
     )
 
 
-def approx_hot_products(spark, root, share: float = 0.01, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    """Products carrying at least ``share`` of all order lines, with their share, in one aggregation pass.
+def approx_hot_products(spark, root, share: float = 0.01, tracked: int = 20_000, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Products carrying at least ``share`` of all order lines, with their approximate share, in one pass.
 
-    Per-product line counts are combined map-side (one small record per
-    product and partition), so the pass stays bounded by the number of
-    products rather than lines; the threshold keeps heavy hitters only.
+    A frequent-items sketch follows up to ``tracked`` products per task, which
+    bounds memory and keeps shares exact to well under a thousandth.
     """
     c = JobContext(spark, root, run_ts=run_ts)
-    f = _fact(c).where(F.col("product_id").isNotNull())
-    n = f.agg(F.count(F.lit(1))).scalar()
-    g = f.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
-    return g.where(F.col("_n") >= n * share).select("product_id", (F.col("_n") / n).cast("double").alias("est_share"))
+    lines = _fact(c).where(F.col("product_id").isNotNull())
+    most = int(1 / share) + 1
+    top = lines.agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(product_id, {most}, {tracked})").alias("top"))
+    return top.select("n", F.inline("top")).select(
+        F.col("item").alias("product_id"), (F.col("count") / F.col("n")).alias("est_share")).where(F.col("est_share") >= share)
