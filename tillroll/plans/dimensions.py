@@ -180,33 +180,39 @@ def order_segments(c: JobContext, axis: RunAxis) -> DataFrame:
     return seg
 
 
-def _run_stamped(df: DataFrame, key: str, axis: RunAxis) -> DataFrame:
-    df = axis.instant(df)
-    w = Window.partitionBy(key).orderBy("run_idx")
+def _run_stamped(segments: DataFrame, key: str, axis: RunAxis) -> DataFrame:
+    """One version per run of each key's non-overlapping ``[start, end)`` segments, valid until the key's next run.
+
+    That next run is the following one inside a segment, and the start of the
+    next segment at its end; so the order is found before rows are multiplied.
+    """
+    following = F.lead("start").over(Window.partitionBy(key).orderBy("start"))
+    runs = expand(segments.withColumn("_following", following))
+    next_run = F.when(F.col("run_idx") + 1 < F.col("end"), F.col("run_idx") + 1).otherwise(F.col("_following"))
+    current = axis.instant(runs.withColumn("_next_run", next_run)).withColumnRenamed("run_at", UPDATED_AT)
+    # One row per run: small by construction.
+    ends = F.broadcast(axis.runs.select(F.col("batch_idx").alias("_next_run"), F.col(EXTRACTED_AT).alias("valid_to")))
     return (
-        df.withColumn(UPDATED_AT, F.col("run_at"))
+        current.join(ends, "_next_run", "left")
         .withColumn("scd_id", scd_id(key, UPDATED_AT))
         .withColumn("scd_updated_at", F.col(UPDATED_AT))
         .withColumn("valid_from", F.col(UPDATED_AT))
-        .withColumn("valid_to", F.lead(UPDATED_AT).over(w))
     )
 
 
 def orders_history(c: JobContext, axis: RunAxis, seg: DataFrame | None = None) -> DataFrame:
     seg = seg if seg is not None else order_segments(c, axis)
-    e = expand(seg)
     cols = ["order_id", "order_date", "order_status", "customer_id", "store_id", "employee_id"]
-    return _run_stamped(e.select(*cols, "run_idx"), "order_id", axis).select(*cols, UPDATED_AT, *HISTORY_COLUMNS)
+    return _run_stamped(seg, "order_id", axis).select(*cols, UPDATED_AT, *HISTORY_COLUMNS)
 
 
 def customers_history(c: JobContext, axis: RunAxis, seg: DataFrame | None = None) -> DataFrame:
     seg = seg if seg is not None else order_segments(c, axis)
-    present = expand(seg.where(F.col("customer_id").isNotNull()).select("customer_id", "start", "end")).select(
-        "customer_id", "run_idx"
-    ).distinct()
-    versions = table_intervals(c, axis, "customers").select("customer_id", "start", "first_name", "last_name")
-    named = asof_join(present, versions, "customer_id", "run_idx", "start", ["first_name", "last_name"],
-                      salt_by="run_idx")
+    present = islands(seg.where(F.col("customer_id").isNotNull()), "customer_id")
+    versions = table_intervals(c, axis, "customers").select(
+        "customer_id", F.col("start").alias("_from"), F.col("end").alias("_to"), "first_name", "last_name")
+    named = present.join(versions, "customer_id").withColumn("start", F.greatest("start", "_from")).withColumn(
+        "end", F.least("end", "_to")).where(F.col("start") < F.col("end"))
     cols = ["customer_id", "first_name", "last_name"]
     return _run_stamped(named, "customer_id", axis).select(*cols, UPDATED_AT, *HISTORY_COLUMNS)
 
