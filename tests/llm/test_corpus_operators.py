@@ -77,6 +77,17 @@ def test_rows_without_an_id_or_with_a_shared_one_are_judged_by_their_text(spark)
         assert left == {(1, a): 1, (None, b): 1, (5, c): 1, (7, d): copies, (None, None): 1}
 
 
+def check_near_copies(spark, texts):
+    sets = {i: {tuple(t.split()[j:j + 5]) for j in range(max(1, len(t.split()) - 4))} for i, t in texts.items()}
+    alike = [(a, b) for a in texts for b in range(a) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    group = {i: i for i in texts}
+    for _ in texts:
+        for a, b in alike:
+            group[a] = group[b] = min(group[a], group[b])
+    found = near_duplicates.find_near_copies(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), group[i]) for i in texts}
+
+
 def test_near_copies_match_all_pairs(spark):
     texts = {}
     for family in range(12):
@@ -84,15 +95,20 @@ def test_near_copies_match_all_pairs(spark):
         for copy in range(6):
             r = random.Random(family * 100 + copy)
             texts[family * 6 + copy] = " ".join(w if r.random() > 0.006 * copy else r.choice(WORDS) for w in base)
-    sets = {i: {tuple(t.split()[j:j + 5]) for j in range(max(1, len(t.split()) - 4))} for i, t in texts.items()}
-    group = {i: i for i in texts}
-    for _ in texts:
-        for a in texts:
-            for b in range(a):
-                if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
-    found = near_duplicates.find_near_copies(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), group[i]) for i in texts}
+    check_near_copies(spark, texts)
+
+
+def test_extended_and_shortened_near_copies_match_all_pairs(spark):
+    # Each text has one partner, with 11 to 19% appended or 11 to 17% cut off.
+    texts = []
+    for n in (100, 200, 230, 260, 400, 1000, 4000):
+        for percent in (11, 13, 15, 17, 19):
+            words = prose(len(texts), n + n * percent // 100)
+            texts += [" ".join(words[:n]), " ".join(words)]
+        for percent in (11, 13, 14, 15, 17):
+            words = prose(len(texts), n)
+            texts += [" ".join(words), " ".join(words[n * percent // 100:])]
+    check_near_copies(spark, dict(enumerate(texts)))
 
 
 def test_packed_pieces_rebuild_every_document(spark, odd):

@@ -128,9 +128,11 @@ def verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFram
 def _listings(sketches: DataFrame) -> DataFrame:
     """Rows (value, doc_id, n_shingles, place, most): the rare values under which each document is to be found.
 
-    ``place`` counts the document's values that are rarer.  All of them may be
-    missing in a similar document found under this value, so it can have
-    ``most`` shingles at most.
+    ``place`` counts the document's values that are rarer.  A similar document
+    found under this value has none of them in its sketch, and can have
+    ``most`` shingles at most.  If both sketches are whole sets, it lacks those
+    shingles altogether.  Else they may only lie above the longer document's
+    last sketch value, so nothing but the ratio of sizes bounds it.
     """
     t = PERCENT / 100
     values = sketches.select("doc_id", "n_shingles", F.size("sketch").alias("m"), F.explode("sketch").alias("value"))
@@ -138,11 +140,11 @@ def _listings(sketches: DataFrame) -> DataFrame:
     rare_first = Window.partitionBy("doc_id").orderBy("count", "value")
     placed = values.join(common, "value").withColumn(
         "place", F.col("m") - F.count(F.lit(1)).over(Window.partitionBy("doc_id")) + F.row_number().over(rare_first) - 1)
-    slack = F.when(F.col("n_shingles") <= SKETCH * t, 0.0).otherwise(_noise(2 * t / (1 + t)))
-    share = F.least(F.lit(1.0), (F.col("m") - F.col("place")) / F.col("m") + slack)
-    most = F.col("n_shingles") * (share * ((1 + t) / t) - 1) + 1e-6
-    return placed.withColumn("most", most).where(F.col("most") >= t * F.col("n_shingles") - 1e-6).select(
-        "value", "doc_id", "n_shingles", "place", "most")
+    n, left = F.col("n_shingles"), F.col("m") - F.col("place")
+    most = F.when(n <= SKETCH * t, left * ((1 + t) / t) - n).otherwise(n / t) + 1e-6
+    # Similar documents share at least this many values of their sketches.
+    shared = F.least(t * n, F.lit(SKETCH * (t - _noise(t)))) - 1e-6
+    return placed.withColumn("most", most).where(left >= shared).select("value", "doc_id", "n_shingles", "place", "most")
 
 
 def links(sketches: DataFrame, docs: DataFrame) -> DataFrame:
