@@ -209,6 +209,15 @@ def test_licences_need_their_sentences_in_order(spark):
     assert {r.text: r.licences for r in found} == texts
 
 
+def check_licences(spark, texts):
+    found = licences.find_licences(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert {r.text: r.licences for r in found} == texts
+
+
+def test_licence_notices_between_a_line_and_a_sentence(spark):
+    check_licences(spark, {"## License\nReleased under the MIT License. See LICENSE.": ["MIT"]})
+
+
 def test_quality_and_language_on_held_out_texts(spark):
     # Made-up languages, told apart by their endings, and made-up junk with marks after each word.
     rows = []

@@ -70,6 +70,7 @@ LICENCES = (
 # A sentence ends with its mark and a blank, or with a blank line.  Notices may also stand on a line of their own.
 SENTENCE_ENDS = r"(?<=[.!?:;])\s+|\n\s*\n"
 LINE_ENDS = r"\n"
+ALL_ENDS = SENTENCE_ENDS + "|" + LINE_ENDS
 
 
 def normalised(sentence: Column) -> Column:
@@ -101,16 +102,19 @@ def matches(ids: Column, licences: Sequence[tuple[str, Sequence[str]]] = LICENCE
 def find_licences(docs: DataFrame) -> DataFrame:
     """Add ``licence_sentences`` and ``licences`` (arrays of names) to every row of ``docs``, which has a column text.
 
-    Texts are read twice, cut into sentences and cut into lines, since notices
-    often follow a line without a full stop.  Null and empty texts, and texts
-    without a known sentence, get empty arrays.  Repeated rows are independent.
+    Texts are read three times, cut into sentences, into lines, and at both
+    ends, since notices often follow a line without a full stop.  Null and
+    empty texts, and texts without a known sentence, get empty arrays.
+    Repeated rows are independent.
     """
-    by_sentence, by_line = sentence_ids(F.col("text"), SENTENCE_ENDS), sentence_ids(F.col("text"), LINE_ENDS)
+    readings = {f"_ids_{i}": sentence_ids(F.col("text"), ends) for i, ends in enumerate((SENTENCE_ENDS, LINE_ENDS, ALL_ENDS))}
+    # The mark between two readings keeps sentences of different ones from making up a sequence.
+    ids = F.concat(*[x for name in readings for x in (F.col(name), F.array(F.lit("|")))])
     return (
-        docs.withColumn("_by_sentence", by_sentence).withColumn("_by_line", by_line)
-        .withColumn("licences", F.array_sort(F.array_union(matches(F.col("_by_sentence")), matches(F.col("_by_line")))))
-        .withColumn("licence_sentences", F.array_union("_by_sentence", "_by_line"))
-        .drop("_by_sentence", "_by_line")
+        docs.withColumns(readings).withColumn("_ids", ids)
+        .withColumn("licences", F.array_sort(matches(F.col("_ids"))))
+        .withColumn("licence_sentences", F.array_remove(F.array_distinct("_ids"), "|"))
+        .drop("_ids", *readings)
     )
 
 
