@@ -218,6 +218,17 @@ def test_licence_notices_between_a_line_and_a_sentence(spark):
     check_licences(spark, {"## License\nReleased under the MIT License. See LICENSE.": ["MIT"]})
 
 
+def test_wrapped_licence_headers(spark):
+    gpl = ["This program is free software: you can redistribute it and/or modify", "it under the terms of the GNU General Public License as published by",
+           "the Free Software Foundation, either version 3 of the License, or", "(at your option) any later version."]
+    mpl = ["This Source Code Form is subject to the terms of the Mozilla Public", "License, v. 2.0. If a copy of the MPL was not distributed with this",
+           "file, You can obtain one at http://mozilla.org/MPL/2.0/."]
+    check_licences(spark, {
+        "\n".join(gpl): ["GPL-3.0-or-later"], "/* " + "\n * ".join(mpl) + " */": ["MPL-2.0"], " ".join(gpl): ["GPL-3.0-or-later"],
+        "# Copyright (C) 2020 A. Body\n#\n# " + "\n# ".join(gpl): ["GPL-3.0-or-later"],
+        "# Copyright (C) 2020 A. Body\n# " + "\n# ".join(gpl): ["GPL-3.0-or-later"]})
+
+
 def test_quality_and_language_on_held_out_texts(spark):
     # Made-up languages, told apart by their endings, and made-up junk with marks after each word.
     rows = []

@@ -8,6 +8,7 @@ All of it happens inside the row, so nothing is shuffled.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -67,33 +68,46 @@ LICENCES = (
     ("CC-BY-NC-4.0", ("cc-by-nc-notice",)),
     ("CC0-1.0", ("cc0-notice",)),
 )
-# A sentence ends with its mark and a blank, or with a blank line.  Notices may also stand on a line of their own.
-SENTENCE_ENDS = r"(?<=[.!?:;])\s+|\n\s*\n"
-LINE_ENDS = r"\n"
-ALL_ENDS = SENTENCE_ENDS + "|" + LINE_ENDS
+# A sentence ends with its mark and a blank; "v." only shortens a word.
+MARKS = r"(?<=[.!?:;])(?<!\bv\.)\s+"
+# It also ends at a line without letters and digits, as between the paragraphs of a comment, and at a copyright line.
+SENTENCE_ENDS = MARKS + r"|\n[^\p{L}\p{N}\n]*\n|(?im:^[^\p{L}\p{N}\n]*copyright\s*(?:\(c\)|©|\d)[^\n]*)"
+# Notices may also stand on a line of their own.
+ALL_ENDS = SENTENCE_ENDS + r"|\n"
 
 
 def normalised(sentence: Column) -> Column:
-    """Lower-case letters and digits only; list numbers and comment signs before the sentence don't matter."""
+    """Lower-case letters and digits only; comment signs before the sentence and between its lines don't matter."""
     return F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", "")
 
 
+def pieces(sentences: Mapping[str, str]) -> tuple[dict[str, str], dict[str, tuple[str, ...]]]:
+    """Cut known sentences like texts: identifiers by normalised piece, and the pieces' identifiers by sentence."""
+    known, parts = {}, {}
+    for name, sentence in sentences.items():
+        cut = [re.sub(r"[\W_]+", "", p.lower()) for p in re.split(MARKS, sentence)]
+        parts[name] = tuple(known.setdefault(p, f"{name}-{i}" if i else name) for i, p in enumerate(cut))
+    return known, parts
+
+
 def sentence_ids(text: Column, ends: str, sentences: Mapping[str, str] = SENTENCES) -> Column:
     """Identifiers of the known sentences of ``text``, in text order."""
-    known = F.create_map(*[x for name, s in sentences.items() for x in (normalised(F.lit(s)), F.lit(name))])
+    known = F.create_map(*[F.lit(x) for item in pieces(sentences)[0].items() for x in item])
     longest = max(map(len, sentences.values()))
-    pieces = F.filter(F.split(F.coalesce(text, F.lit("")), ends), lambda s: F.length(F.trim(s)).between(1, 2 * longest))
-    return F.filter(F.transform(pieces, lambda s: F.try_element_at(known, normalised(s))), lambda i: i.isNotNull())
+    found = F.filter(F.split(F.coalesce(text, F.lit("")), ends), lambda s: F.length(F.trim(s)).between(1, 2 * longest))
+    return F.filter(F.transform(found, lambda s: F.try_element_at(known, normalised(s))), lambda i: i.isNotNull())
 
 
 def matches(ids: Column, licences: Sequence[tuple[str, Sequence[str]]] = LICENCES) -> Column:
     """Licences whose sentence sequence occurs in ``ids``; of two that start alike, the longer one."""
     line = F.concat(F.lit(" "), F.array_join(ids, " "), F.lit(" "))
+    parts = pieces(SENTENCES)[1]
+    licences = [(name, sum((parts[s] for s in rule), ())) for name, rule in licences]
     found = []
     for name, rule in licences:
         hit = line.contains(" " + " ".join(rule) + " ")
         for _, other in licences:
-            if len(other) > len(rule) and tuple(other[:len(rule)]) == tuple(rule):
+            if len(other) > len(rule) and other[:len(rule)] == rule:
                 hit = hit & ~line.contains(" " + " ".join(other) + " ")
         found.append(F.when(hit, F.lit(name)))
     return F.array_distinct(F.array_compact(F.array(*found)))
@@ -102,12 +116,12 @@ def matches(ids: Column, licences: Sequence[tuple[str, Sequence[str]]] = LICENCE
 def find_licences(docs: DataFrame) -> DataFrame:
     """Add ``licence_sentences`` and ``licences`` (arrays of names) to every row of ``docs``, which has a column text.
 
-    Texts are read three times, cut into sentences, into lines, and at both
+    Texts are read twice, cut into sentences, and cut at both sentence and line
     ends, since notices often follow a line without a full stop.  Null and
     empty texts, and texts without a known sentence, get empty arrays.
     Repeated rows are independent.
     """
-    readings = {f"_ids_{i}": sentence_ids(F.col("text"), ends) for i, ends in enumerate((SENTENCE_ENDS, LINE_ENDS, ALL_ENDS))}
+    readings = {f"_ids_{i}": sentence_ids(F.col("text"), ends) for i, ends in enumerate((SENTENCE_ENDS, ALL_ENDS))}
     # The mark between two readings keeps sentences of different ones from making up a sequence.
     ids = F.concat(*[x for name in readings for x in (F.col(name), F.array(F.lit("|")))])
     return (
