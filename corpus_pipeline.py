@@ -25,8 +25,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates stays."""
-    return near_duplicates.without_near_copies(docs)
+    """One document of each group of near-duplicates stays; texts count as such from a similarity of 0.8 on."""
+    return near_duplicates.without_near_copies(docs, percent=80)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tillroll.llm import (exact_duplicates, language_id, language_model, licences, merkle, mixture, near_duplicates, packing,
                           quality, url_filter)
 from tillroll.llm.tokens import WordEncoder
@@ -111,6 +112,14 @@ def test_extended_and_shortened_near_copies_match_all_pairs(spark):
     check_near_copies(spark, dict(enumerate(texts)))
 
 
+def test_pipeline_drops_copies_from_a_similarity_of_four_fifths_on(spark):
+    # Every second text is the one before it with its last words cut off: similarities of 0.82 and 0.78, short and long.
+    texts = [" ".join(words[:round(n * part) + 4]) for seed, n in enumerate((100, 1000)) for share in (0.82, 0.78)
+             for words in [prose(10 * seed + round(100 * share), n + 4)] for part in (1, share)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {0, 2, 3, 4, 6, 7}
+
+
 def test_packed_pieces_rebuild_every_document(spark, odd):
     tokenizer = packing.default_tokenizer()
     direct = Tokenizer.from_file(tokenizer)

@@ -34,7 +34,7 @@ from tillroll.llm.words import shingle_hashes, text_slices, word_hashes
 SKETCH = 256
 # Values looked at to tell documents apart that share little with any other.
 FIRST_VALUES = 32
-# Linked when at least this many hundredths of the union are shared.
+# Linked when at least this many hundredths of the union are shared, unless a caller says otherwise.
 PERCENT = 85
 # Sketches are samples: shares taken from them may be off by this many standard deviations (1 in 100,000 is more).
 DEVIATIONS = 4.5
@@ -72,9 +72,9 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc_id", "shingles"])
 
 
-def _noise(share: float) -> float:
-    """How far a share of SKETCH sampled values may lie from the true one."""
-    return DEVIATIONS * math.sqrt(share * (1 - share) / SKETCH)
+def _noise(share: float, values: int = SKETCH) -> float:
+    """How far a share of so many sampled values may lie from the true one."""
+    return DEVIATIONS * math.sqrt(share * (1 - share) / values)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -97,11 +97,11 @@ def components(links: DataFrame) -> DataFrame:
         labels = hooked.join(target, F.col("component") == F.col("t")).select("doc_id", F.col("next").alias("component"))
 
 
-def _similar(shared: Column, a: Column, b: Column) -> Column:
-    return 100 * shared >= PERCENT * (a + b - shared)
+def _similar(shared: Column, a: Column, b: Column, percent: int) -> Column:
+    return 100 * shared >= percent * (a + b - shared)
 
 
-def verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
+def verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The links (a, b) among candidate ``pairs`` (a, b): estimated from sketches, then verified on whole sets."""
     def side(name: str) -> DataFrame:
         return sketches.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"n_{name}"),
@@ -111,8 +111,8 @@ def verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFram
     whole = (F.col("n_a") <= SKETCH) & (F.col("n_b") <= SKETCH)
     union = F.slice(F.array_sort(F.array_union("s_a", "s_b")), 1, SKETCH)
     estimate = F.size(F.array_intersect(F.array_intersect("s_a", "s_b"), union)) / F.size(union)
-    likely = F.when(whole, _similar(shared, F.col("n_a"), F.col("n_b"))).otherwise(
-        estimate >= PERCENT / 100 - _noise(PERCENT / 100))
+    likely = F.when(whole, _similar(shared, F.col("n_a"), F.col("n_b"), percent)).otherwise(
+        estimate >= percent / 100 - _noise(percent / 100))
     passed = stored(pairs.join(side("a"), "a").join(side("b"), "b").where(likely).select("a", "b", whole.alias("sure")), "likely")
     open_pairs = passed.where("NOT sure").select("a", "b")
     if open_pairs.isEmpty():
@@ -121,11 +121,11 @@ def verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFram
     sets = stored(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"])
                   .mapInArrow(_whole_sets, "doc_id long, shingles array<long>"), "shingle-sets")
     ours, theirs = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"s_{x}")) for x in "ab")
-    exact = open_pairs.join(ours, "a").join(theirs, "b").where(_similar(shared, F.size("s_a"), F.size("s_b")))
+    exact = open_pairs.join(ours, "a").join(theirs, "b").where(_similar(shared, F.size("s_a"), F.size("s_b"), percent))
     return passed.where("sure").select("a", "b").union(exact.select("a", "b"))
 
 
-def _listings(sketches: DataFrame) -> DataFrame:
+def _listings(sketches: DataFrame, percent: int) -> DataFrame:
     """Rows (value, doc_id, n_shingles, place, most): the rare values under which each document is to be found.
 
     ``place`` counts the document's values that are rarer.  A similar document
@@ -134,7 +134,7 @@ def _listings(sketches: DataFrame) -> DataFrame:
     shingles altogether.  Else they may only lie above the longer document's
     last sketch value, so nothing but the ratio of sizes bounds it.
     """
-    t = PERCENT / 100
+    t = percent / 100
     values = sketches.select("doc_id", "n_shingles", F.size("sketch").alias("m"), F.explode("sketch").alias("value"))
     common = stored(values.groupBy("value").count().where("count > 1"), "common-values")
     rare_first = Window.partitionBy("doc_id").orderBy("count", "value")
@@ -147,17 +147,18 @@ def _listings(sketches: DataFrame) -> DataFrame:
     return placed.withColumn("most", most).where(left >= shared).select("value", "doc_id", "n_shingles", "place", "most")
 
 
-def links(sketches: DataFrame, docs: DataFrame) -> DataFrame:
+def links(sketches: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Enough links (a, b) between different shingle sets to connect all that any chain of links connects."""
-    t = PERCENT / 100
+    t = percent / 100
     first = F.slice("sketch", 1, FIRST_VALUES)
     firsts = sketches.select("doc_id", F.size(first).alias("m"), F.explode(first).alias("value"))
     met = firsts.groupBy("value").count().where("count > 1").select("value")
-    # Similar documents share 85% of these on average, and half of them all but surely.
+    # Similar documents share a part t of these on average, and this part all but surely.
+    part = min(0.5, t - _noise(t, FIRST_VALUES))
     close = firsts.join(met, "value").groupBy("doc_id", "m").count().where(F.col("count") >= F.greatest(
-        F.lit(1), F.floor(F.col("m") / 2))).select("doc_id")
+        F.lit(1), F.floor(F.col("m") * part))).select("doc_id")
     sketches = stored(sketches.join(close, "doc_id", "left_semi"), "close-sketches")
-    listed = stored(_listings(sketches), "listings")
+    listed = stored(_listings(sketches, percent), "listings")
 
     band = F.floor(F.log("n_shingles") / F.lit(math.log(1 / t)))
     typical = Window.partitionBy("value", "band").orderBy("place", "doc_id")
@@ -167,7 +168,7 @@ def links(sketches: DataFrame, docs: DataFrame) -> DataFrame:
     stars = listed.withColumn("band", band).join(leaders, ["value", "band"]).where(
         fits & (F.col("a") != F.col("doc_id"))).select(
         F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
-    found = stored(verified(stars, sketches, docs), "star-links")
+    found = stored(verified(stars, sketches, docs, percent), "star-links")
 
     groups = components(found)
     known = groups.select("doc_id", F.col("component").alias("c"))
@@ -185,7 +186,7 @@ def links(sketches: DataFrame, docs: DataFrame) -> DataFrame:
     rest = mixed.join(outside, "value").where((F.col("c_a") != F.col("component")) & fits & once).select(
         F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
     pairs = stored(rest.join(stars, ["a", "b"], "left_anti"), "rest-pairs")
-    return found if pairs.isEmpty() else found.union(verified(pairs, sketches, docs))
+    return found if pairs.isEmpty() else found.union(verified(pairs, sketches, docs, percent))
 
 
 def text_md5() -> Column:
@@ -193,10 +194,11 @@ def text_md5() -> Column:
     return F.md5(F.coalesce("text", F.lit(""))).alias("text_md5")
 
 
-def find_near_copies(docs: DataFrame) -> DataFrame:
+def find_near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Group near-duplicates: doc_id, text_md5, n_shingles, component_id, kept; one row per row of ``docs`` (doc_id, text).
 
-    A-Z count as a-z.  A text of one to four words has one shingle, all its
+    Texts are linked when they share at least ``percent`` hundredths of their
+    shingles.  A-Z count as a-z.  A text of one to four words has one shingle, all its
     words.  Null texts and texts without words have none and stay alone.
     component_id is the smallest doc_id that can be reached over links, and
     that document is kept.  Repeated rows share one verdict; a row without id
@@ -207,7 +209,7 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     sets = stored(signed.where("n_shingles > 0").groupBy("set_hash").agg(
         F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")), "shingle-groups")
     sketches = signed.join(sets.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    groups = components(links(sketches, docs))
+    groups = components(links(sketches, docs, percent))
     classes = stored(
         sets.join(groups, F.col("first_id") == F.col("doc_id"), "left")
         .where("copies > 1 OR component IS NOT NULL")
@@ -224,8 +226,8 @@ def near_copies_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     return find_near_copies(documents(spark, folder)).drop("text_md5")
 
 
-def without_near_copies(docs: DataFrame) -> DataFrame:
+def without_near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The documents that :func:`find_near_copies` keeps, in their own columns."""
-    gone = stored(find_near_copies(docs).where("NOT kept").select(
+    gone = stored(find_near_copies(docs, percent).where("NOT kept").select(
         F.col("doc_id").alias("_id"), F.col("text_md5").alias("_md5")).distinct(), "dropped-near")
     return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_md5() == F.col("_md5")), "left_anti")
