@@ -238,6 +238,18 @@ def test_wrapped_licence_headers(spark):
         "# Copyright (C) 2020 A. Body\n# " + "\n# ".join(gpl): ["GPL-3.0-or-later"]})
 
 
+def test_other_common_licences(spark):
+    old = ("This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {} General Public\nLicense as "
+           "published by the Free Software Foundation; either\nversion {} of the License, or (at your option) any later version.")
+    check_licences(spark, {
+        old.format("Lesser", "2.1"): ["LGPL-2.1-or-later"], old.format("Affero", "3"): ["AGPL-3.0-or-later"],
+        "Licensed under the GPLv2.": ["GPL-2.0-only"], "This project is licensed under the GPLv2+.": ["GPL-2.0-or-later"],
+        "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0-only"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "Released under the zlib License.": ["Zlib"], "Licensed under EPL-2.0": ["EPL-2.0"],
+        "Distributed under the Boost Software License, Version 1.0.\n(See accompanying file LICENSE_1_0.txt)": ["BSL-1.0"]})
+
+
 def test_quality_and_language_on_held_out_texts(spark):
     # Made-up languages, told apart by their endings, and made-up junk with marks after each word.
     rows = []

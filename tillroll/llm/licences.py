@@ -19,7 +19,6 @@ from tillroll.llm.tables import documents
 # Known sentences, as they read in the licences and in usual notices.
 SENTENCES = {
     "mit-notice": "Released under the MIT License.",
-    "mit-notice-2": "Licensed under the MIT License.",
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
                  "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
                  "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
@@ -39,35 +38,89 @@ SENTENCES = {
                   "following disclaimer in the documentation and/or other materials provided with the distribution.",
     "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
                  "products derived from this software without specific prior written permission.",
-    "gpl3-notice": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                  "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-                  "option) any later version.",
     "mpl-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "cc-by-notice": "Licensed under CC BY 4.0.",
     "cc-by-sa-notice": "Licensed under CC BY-SA 4.0.",
     "cc-by-nc-notice": "Licensed under CC BY-NC 4.0.",
     "cc0-notice": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
-                  "this work.",
+"this work.",
+    "isc-grant-2": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+                   "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "0bsd-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+                  "hereby granted.",
+    "unlicense-grant": "This is free and unencumbered software released into the public domain.",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+                  "and to alter it and redistribute it freely, subject to the following restrictions:",
+    "boost-grant": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
+                   "and accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, "
+                   "distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to "
+                   "permit third-parties to whom the Software is furnished to do so, all subject to the following:",
+    "epl1-header": "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+                   "v1.0 which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html",
+    "epl2-header": "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+                   "2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+    "epl2-header-v": "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                     "License v. 2.0 which is available at http://www.eclipse.org/legal/epl-2.0.",
 }
 # (licence, sentences that must follow each other); known sentences of other licences in between break a match.
 LICENCES = (
     ("MIT", ("mit-notice",)),
-    ("MIT", ("mit-notice-2",)),
     ("MIT", ("mit-grant", "mit-condition")),
     ("ISC", ("isc-grant",)),
     ("Apache-2.0", ("apache-notice",)),
     ("Apache-2.0", ("apache-header", "apache-compliance")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
-    ("GPL-3.0-only", ("gpl3-notice",)),
-    ("GPL-3.0-or-later", ("gpl-header",)),
     ("MPL-2.0", ("mpl-notice",)),
     ("CC-BY-4.0", ("cc-by-notice",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-notice",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-notice",)),
     ("CC0-1.0", ("cc0-notice",)),
+    ("ISC", ("isc-grant-2",)),
+    ("0BSD", ("0bsd-grant",)),
+    ("Unlicense", ("unlicense-grant",)),
+    ("Zlib", ("zlib-grant",)),
+    ("BSL-1.0", ("boost-grant",)),
+    ("EPL-1.0", ("epl1-header",)),
+    ("EPL-2.0", ("epl2-header",)),
+    ("EPL-2.0", ("epl2-header-v",)),
 )
+# Names that follow "licensed under" in short notices.
+NAMES = {
+    "MIT": ("MIT",), "ISC": ("ISC License",), "Apache-2.0": ("Apache License 2.0", "Apache 2.0 License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License"), "0BSD": ("0BSD License",),
+    "MPL-2.0": ("Mozilla Public License 2.0", "Mozilla Public License, version 2.0", "MPL 2.0"),
+    "EPL-1.0": ("Eclipse Public License 1.0", "Eclipse Public License, version 1.0", "EPL 1.0"),
+    "EPL-2.0": ("Eclipse Public License 2.0", "Eclipse Public License, version 2.0", "EPL 2.0"),
+    "Unlicense": ("Unlicense",), "Zlib": ("zlib License",),
+    "BSL-1.0": ("Boost Software License, Version 1.0", "Boost Software License 1.0", "Boost Software License"),
+    "CC0-1.0": ("CC0 1.0",), "CC-BY-ND-4.0": ("CC BY-ND 4.0",), "CC-BY-NC-SA-4.0": ("CC BY-NC-SA 4.0",),
+    "CC-BY-NC-ND-4.0": ("CC BY-NC-ND 4.0",),
+}
+# (short name, full name, version in the identifier, version as written)
+GNU = (
+    ("GPL", "GNU General Public License", "2.0", "2"), ("GPL", "GNU General Public License", "3.0", "3"),
+    ("LGPL", "GNU Library General Public License", "2.0", "2"), ("LGPL", "GNU Lesser General Public License", "2.1", "2.1"),
+    ("LGPL", "GNU Lesser General Public License", "3.0", "3"), ("AGPL", "GNU Affero General Public License", "3.0", "3"),
+)
+for short, full, number, version in GNU:
+    spdx, by = f"{short}-{number}", "as published by the Free Software Foundation"
+    grant = f"you can redistribute it and/or modify it under the terms of the {full}"
+    later = f"either version {version} of the License, or (at your option) any later version."
+    # The older wording has a semicolon where the newer has a comma.
+    SENTENCES |= {f"{spdx}-header": f"{grant} {by}, {later}", f"{spdx}-header-old": f"{grant} {by}; {later}",
+                  f"{spdx}-header-only": f"{grant} version {version} {by}."}
+    LICENCES += ((f"{spdx}-or-later", (f"{spdx}-header",)), (f"{spdx}-or-later", (f"{spdx}-header-old",)),
+                 (f"{spdx}-only", (f"{spdx}-header-only",)))
+    names = [f"{name}{sep}{v}" for name in (full, f"GNU {short}", short) for sep in (" version ", " v", " ") for v in {version, number}]
+    NAMES |= {f"{spdx}-only": (*names, f"{spdx}-only"),
+              f"{spdx}-or-later": tuple(name + end for name in names for end in ("+", " or later", " or any later version"))}
+LICENCES += tuple((name, (f"{name}-named",)) for name in NAMES)
+
+# How short notices begin, in letters and digits only.
+NOTICE = ("^(?:this(?:work|project|software|program|library|package|file|code|repository|document)is)?"
+          "(?:licensed|released|distributed|available)under(?:thetermsof)?(?:the)?")
 # A sentence ends with its mark and a blank; "v." only shortens a word.
 MARKS = r"(?<=[.!?:;])(?<!\bv\.)\s+"
 # It also ends at a line without letters and digits, as between the paragraphs of a comment, and at a copyright line.
@@ -77,16 +130,24 @@ ALL_ENDS = SENTENCE_ENDS + r"|\n"
 
 
 def normalised(sentence: Column) -> Column:
-    """Lower-case letters and digits only; comment signs before the sentence and between its lines don't matter."""
-    return F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", "")
+    """Lower-case letters and digits only, and a plus after a digit; comment signs at the start of lines don't matter."""
+    return F.regexp_replace(F.regexp_replace(F.lower(sentence), r"(?<![0-9])\+|[^\p{L}\p{N}+]+", ""), NOTICE, "under")
+
+
+def _key(piece: str) -> str:
+    return re.sub(NOTICE, "under", re.sub(r"(?<![0-9])\+|[^a-z0-9+]+", "", piece.lower()))
 
 
 def pieces(sentences: Mapping[str, str]) -> tuple[dict[str, str], dict[str, tuple[str, ...]]]:
     """Cut known sentences like texts: identifiers by normalised piece, and the pieces' identifiers by sentence."""
     known, parts = {}, {}
     for name, sentence in sentences.items():
-        cut = [re.sub(r"[\W_]+", "", p.lower()) for p in re.split(MARKS, sentence)]
-        parts[name] = tuple(known.setdefault(p, f"{name}-{i}" if i else name) for i, p in enumerate(cut))
+        cut = [_key(piece) for piece in re.split(MARKS, sentence)]
+        parts[name] = tuple(known.setdefault(piece, f"{name}-{i}" if i else name) for i, piece in enumerate(cut))
+    for licence, names in NAMES.items():
+        parts[f"{licence}-named"] = (f"{licence}-named",)
+        for name in names:
+            known.setdefault(_key(f"Licensed under the {name}."), f"{licence}-named")
     return known, parts
 
 
