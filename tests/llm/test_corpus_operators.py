@@ -218,6 +218,13 @@ def test_licences_need_their_sentences_in_order(spark):
     assert {r.text: r.licences for r in found} == texts
 
 
+def test_urls_without_a_rule_are_judged_by_all_their_parts(spark):
+    urls = [f"https://www.example.{end}" for i in range(30) for end in (f"com/a?lang=en&id={i}", f"net/fr/a?lang=fr&id={i}")]
+    pages = [*urls, "https://www.example.org/a?lang=en", "https://www.example.org/a?lang=fr", "a?lang=en", "a?lang=fr"]
+    found = {r.url: r.log_ratio for r in url_filter.judge_urls(spark.createDataFrame([(u,) for u in pages], "url string")).collect()}
+    assert found[pages[-3]] < found[pages[-4]] and found[pages[-1]] < found[pages[-2]]
+
+
 def check_licences(spark, texts):
     found = licences.find_licences(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
     assert {r.text: r.licences for r in found} == texts

@@ -87,8 +87,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
 
     Other columns stay, except those named as the added ones.  A null url, or
     one without ``://``, has empty host and path and no rule.  The models see
-    host and path in lower case with every digit as 0, so page numbers don't
-    matter.  Repeated rows are judged alike and all count in the models.  If
+    the whole url in lower case with every digit as 0, so page numbers don't
+    matter; a null url counts as empty.  Repeated rows are judged alike and all count in the models.  If
     the rules give only one kind of example, addresses without a rule are
     allowed.
     """
@@ -96,7 +96,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
     rule = F.col("_rule")
     listed = pages.drop("host", "path", "rule", "verdict", "log_ratio").withColumn("host", host_of(url)).withColumn(
         "path", path_of(url)).withColumn("_rule", longest_rule(F.col("host"), F.col("path"), rules)).withColumn(
-        "_form", F.translate(F.lower(F.concat("host", "path")), "123456789", "0" * 9))
+        "_form", F.translate(F.lower(F.coalesce(url, F.lit(""))), "123456789", "0" * 9))
     forms = stored(listed.groupBy(F.col("_form").alias("form")).agg(
         F.count(F.when(rule.verdict == "allow", 1)).alias("allow"),
         F.count(F.when(rule.verdict == "block", 1)).alias("block")), "url-forms")
