@@ -42,6 +42,16 @@ def byte_values() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def word_starts(raw: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Where each word begins, with the blanks before it; ``starts`` says where the texts in ``raw`` do."""
+    solid = ~_BLANK[raw] & (raw < 128)
+    solid[1:] |= (raw[1:] >= 128) & _TWO_BYTES[raw[:-1]]
+    cut = np.ones(len(raw), dtype=bool)
+    cut[1:] = (_BLANK[raw[1:]] & solid[:-1]) | (_MARK[raw[1:]] & _ASCII_WORD[raw[:-1]])
+    cut[starts[:-1][starts[:-1] < len(raw)]] = True
+    return np.flatnonzero(cut)
+
+
 class WordEncoder:
     """Encodes texts as the ``tokenizers`` library does with the given vocabulary file, without added special tokens."""
 
@@ -93,12 +103,7 @@ class WordEncoder:
             if not len(raw):
                 yield np.zeros(0, dtype=np.uint32), np.zeros(len(starts), dtype=np.int64)
                 continue
-            solid = ~_BLANK[raw] & (raw < 128)
-            solid[1:] |= (raw[1:] >= 128) & _TWO_BYTES[raw[:-1]]
-            cut = np.ones(len(raw), dtype=bool)
-            cut[1:] = (_BLANK[raw[1:]] & solid[:-1]) | (_MARK[raw[1:]] & _ASCII_WORD[raw[:-1]])
-            cut[starts[:-1][starts[:-1] < len(raw)]] = True
-            first = np.flatnonzero(cut)
+            first = word_starts(raw, starts)
             offsets = np.append(first, len(raw)).astype(np.int64)
             words = pa.Array.from_buffers(pa.large_binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(raw)])
             coded = words.dictionary_encode()

@@ -101,6 +101,17 @@ def fold(parts: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix64(np.add.reduceat(values * up[:len(parts)], first) * down[first])
 
 
+class RunHashes:
+    """Hashes any runs of some bytes, each as :func:`fold` would."""
+
+    def __init__(self, raw: np.ndarray):
+        self.up, self.down = _POWERS.upto(len(raw) + 1)
+        self.sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(_BYTES[raw] * self.up[:len(raw)])])
+
+    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix64((self.sums[end] - self.sums[start]) * self.down[start])
+
+
 def word_hashes(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash every word of the texts in ``raw``; also return each text's first word index.
 
