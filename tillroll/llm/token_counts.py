@@ -202,8 +202,8 @@ def characters_within(tokens: int | Column) -> Column:
 def truncated(counted: DataFrame, tokens: int) -> DataFrame:
     """Texts of a result of :func:`with_prefix_tokens`, cut so that each has at most so many tokens."""
     kept = characters_within(tokens)
-    return counted.withColumn("text", F.expr("text").substr(F.lit(1), kept)).withColumn(
-        "prefix_tokens", F.slice("prefix_tokens", F.lit(1), F.size("text")))
+    return counted.withColumn("text", F.col("text").substr(F.lit(1), kept)).withColumn(
+        "prefix_tokens", F.slice("prefix_tokens", F.lit(1), F.coalesce(F.length("text"), F.lit(0))))
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = LIMIT) -> DataFrame:
