@@ -1,23 +1,66 @@
-"""Refreshing a lake again, and reading it by SQL, on the sample landing tables."""
+"""Refreshing a lake that holds data, its gates, and reading it by SQL, on the sample landing tables."""
 
+import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll.plans import ingestion, refresh
+from tillroll.plans import sql as reference_sql
+from tillroll.plans.refresh import GATES, STAGES, LakeRefresh
+from tillroll.sources.tables import Lake, new_lake_root
 
-YEARS = 10 * 365 * 24 * 3600
+FIRST, SECOND = "2026-03-01 03:00:00", "2026-06-30 03:00:00"
 
 
-def test_second_refresh_keeps_every_earlier_version(spark, sf001, lake, monkeypatch):
-    # The sample has rows that the gates reject; here only the histories matter.
-    monkeypatch.setattr(refresh, "_failed", lambda *_: False)
-    for run_ts in ("2026-03-01 06:00:00", "2026-06-30 06:00:00"):
-        report = refresh.lakehouse_refresh(spark, sf001, run_ts=run_ts, lake=lake, warn_after_s=YEARS, error_after_s=YEARS)
-        assert {r.stage: r.status for r in report.collect()}["dimensions"] == "ok"
-        if run_ts.startswith("2026-03"):
-            first = lake.read("gold", "dim_customers").select("customer_id", "valid_from").toPandas()
-    second = lake.read("gold", "dim_customers")
-    assert set(first.itertuples(index=False, name=None)) <= set(second.select("customer_id", "valid_from").toPandas().itertuples(index=False, name=None))
-    assert second.where(F.col("valid_to").isNotNull()).count() > 0
+@pytest.fixture(scope="module")
+def refreshed(spark, data_dir):
+    """A lake after one refresh whose gates only report."""
+    return LakeRefresh(spark, f"{data_dir}/sf0.001", FIRST, Lake(spark, new_lake_root(spark, "test")), FIRST, stopping=()).run()
+
+
+def test_reporting_gates_stop_nothing_and_keep_their_reports(refreshed):
+    status = {stage: status for stage, status, _ in refreshed.stages}
+    assert list(status) == list(STAGES)
+    # The sample has customers without an email and lines without a known product.
+    assert status["staging_checks"] == status["obt_checks"] == "failed"
+    assert {status[s] for s in STAGES if s not in GATES} == {"ok"}
+    assert [refreshed.lake.read("gates", g).count() for g in GATES] == [7, 18, 5, 6]
+
+
+@pytest.mark.parametrize("gate", GATES)
+def test_stopping_gate_leaves_later_tables_untouched(spark, sf001, refreshed, gate, monkeypatch):
+    monkeypatch.setattr(LakeRefresh, "_gate", lambda self, stage: stage != gate)
+    lake = refreshed.lake
+    tables = [(layer, t) for layer in ("silver_t", "silver_b", "gold") for t in lake.tables(layer)]
+    before = {t: lake.version_count(*t) for t in tables}
+    stages = LakeRefresh(spark, sf001, SECOND, lake, FIRST, stopping=[gate]).run().stages
+    at = STAGES.index(gate)
+    assert [s for _, s, _ in stages] == ["ok"] * at + ["failed"] + ["skipped"] * (len(STAGES) - at - 1)
+    written = {"/".join(t) for t in tables if lake.version_count(*t) > before[t]}
+    untouched = {"freshness": ("silver_t", "silver_b", "gold"), "staging_checks": ("silver_b", "gold"), "obt_checks": ("gold",)}.get(gate, ())
+    assert not [t for t in written if t.startswith(untouched)] if untouched else "gold/fact_orders" in written
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_refresh_of_an_existing_lake_takes_only_what_is_new(spark, data_dir, lake, folder):
+    root = f"{data_dir}/{folder}"
+    con = duckdb.connect()
+    for table in ("stores", "customers", "products", "employees", "orders", "order_items"):
+        con.execute(f"create view cdc_{table} as select * from '{root}/cdc_{table}.parquet'")
+    got = refresh.refresh_existing_lake(spark, root, lake=lake)
+    assert sorted(map(tuple, got.collect())) == sorted(con.execute(reference_sql.load("lakehouse_existing_refresh")).fetchall())
+
+
+def test_second_refresh_keeps_every_earlier_version(spark, sf001, refreshed):
+    lake = refreshed.lake
+    keys = refresh.retail.DIM_KEYS
+    first = {d: set(lake.read("gold", d).select(k, "scd_id", "valid_from").toPandas().itertuples(index=False, name=None)) for d, k in keys.items()}
+    LakeRefresh(spark, sf001, "2026-07-02 03:00:00", lake, SECOND, stopping=()).run()
+    for d, k in keys.items():
+        second = lake.read("gold", d)
+        assert first[d] <= set(second.select(k, "scd_id", "valid_from").toPandas().itertuples(index=False, name=None))
+        assert second.where("valid_to is null").groupBy(k).count().where("count > 1").isEmpty()
+    assert lake.read("gold", "dim_customers").where(F.col("valid_to").isNotNull()).count() > 0
 
 
 def test_sql_does_not_change_the_lake_it_reads(spark, sf001, lake):
