@@ -10,9 +10,14 @@ import os
 import pandas as pd
 import pytest
 
+from tillroll.operators.runs import rows_as_of, versions_as_of
+from tillroll.plans import dimensions, ingestion, staging
 from tillroll.plans.context import JobContext
 from tillroll.plans.dimensions import RunAxis, change_time_history, fact_after_runs
 from tillroll.plans.staging import replay_incremental_staging
+from tillroll.sources import landing
+
+MIDDLE, LAST = "2025-09-14 03:00:00", "2026-06-30 03:00:00"
 
 SENTINEL = pd.Timestamp("1900-01-01")
 KEYS = {"stores": "store_id", "customers": "customer_id", "products": "product_id",
@@ -32,8 +37,8 @@ def valid_items(df):
     return df[df["order_item_id"].notna() & (df["quantity"].fillna(0) > 0) & (df["unit_price"].fillna(0) > 0)]
 
 
-def simulate_staging(df, key, valid):
-    runs = sorted(df["extracted_at"].unique())
+def simulate_staging(df, key, valid, last=None):
+    runs = sorted(r for r in df["extracted_at"].unique() if last is None or r <= pd.Timestamp(last))
     staged = None
     for b in runs:
         src = valid(state(df, key, b))
@@ -148,3 +153,45 @@ def test_incremental_fact_matches_runs(spark, data_dir):
     cols = ["order_item_id", "order_id", "order_date", "customer_id", "store_id", "employee_id", "product_id",
             "quantity", "processed_at"]
     same(frame(got, cols), fact[cols].sort_values("order_item_id").reset_index(drop=True))
+
+
+@pytest.mark.parametrize("run", [MIDDLE, LAST])
+def test_staging_can_be_read_as_any_run_left_it(spark, sf001, lake, run):
+    staging.stg_order_items_incremental(spark, sf001, lake=lake)
+    want = simulate_staging(landed(sf001, "order_items"), "order_item_id", valid_items, run)
+    cols = ["order_item_id", "order_id", "quantity", "unit_price", "updated_at", "processed_at"]
+    got = rows_as_of(lake.read("silver_t", "stg_order_items"), "order_item_id", run)
+    same(frame(got, cols), want[cols].sort_values("order_item_id").reset_index(drop=True))
+
+
+@pytest.mark.parametrize("run", [MIDDLE, LAST])
+def test_bronze_can_be_read_as_any_batch_left_it(spark, sf001, lake, run):
+    ingestion.bronze_upsert(spark, sf001, lake=lake)
+    df = landed(sf001, "orders")
+    cols = ["order_id", "order_status", "updated_at"]
+    got = rows_as_of(lake.read("bronze", "orders"), "order_id", run)
+    same(frame(got, cols), state(df, "order_id", run)[cols].sort_values("order_id").reset_index(drop=True))
+    counted = {r["run_at"]: r["rows"] for r in lake.read("bronze", "orders_batches").collect()}
+    assert counted == df.drop_duplicates(["order_id", "extracted_at"]).groupby("extracted_at").size().to_dict()
+
+
+def until(spark, data_dir, folder, run):
+    """A landing folder that ends with ``run``."""
+    for t in KEYS:
+        landing.read_landed(spark, data_dir, t).where(f"extracted_at <= timestamp_ntz'{run}'").write.parquet(f"{folder}/cdc_{t}.parquet")
+    return folder
+
+
+def test_histories_and_fact_can_be_read_as_a_middle_run_left_them(spark, sf001, lake, tmp_path):
+    earlier = until(spark, sf001, str(tmp_path), MIDDLE)
+    for job, table, key, run_at in ((dimensions.dim_products, "dim_products", "product_id", "run_at"),
+                                    (dimensions.customer_history, "customer_history", "customer_id", "run_at"),
+                                    (dimensions.dim_orders, "dim_orders", "order_id", "valid_from")):
+        job(spark, sf001, lake=lake)
+        want = job(spark, earlier)
+        got = versions_as_of(lake.read("gold", table), key, MIDDLE, run_at).select(want.columns)
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty() and not want.isEmpty()
+    dimensions.fact_orders_incremental(spark, sf001, lake=lake)
+    want = dimensions.fact_orders_incremental(spark, earlier)
+    got = rows_as_of(lake.read("gold", "fact_orders"), "order_item_id", MIDDLE).select(want.columns)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty() and not want.isEmpty()

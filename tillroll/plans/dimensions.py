@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.scalars import SENTINEL_MARK, line_amount, ntz, scd_id
 from tillroll.operators.history import HISTORY_COLUMNS, history_from_runs, version_at
-from tillroll.operators.intervals import asof_join, expand, index_runs, islands, version_intervals
+from tillroll.operators.intervals import asof_join, expand, index_runs, interval_max, islands, version_intervals
+from tillroll.operators.runs import RUN_AT, rows_as_of, versions_as_of, write_run_log
 from tillroll.plans import retail
 from tillroll.plans.context import JobContext
 from tillroll.sources import landing
@@ -45,14 +46,25 @@ def staged_changes(c: JobContext, table: str, columns: list[str]) -> DataFrame:
 
 
 def change_time_history(c: JobContext, table: str, columns: list[str]) -> DataFrame:
+    return history_with_runs(c, table, columns).drop(RUN_AT)
+
+
+def history_with_runs(c: JobContext, table: str, columns: list[str]) -> DataFrame:
+    """The history over every run, with the run that opened each version."""
+    rows = staged_changes(c, table, columns).withColumn(RUN_AT, F.col(EXTRACTED_AT))
+    return history_from_runs(rows, landing.BY_NAME[table].key, EXTRACTED_AT, UPDATED_AT, keep=[*columns, RUN_AT])
+
+
+def _keep_history(name: str, table: str, columns: list[str], spark, root, lake) -> DataFrame:
+    """Write the versions that each run opened, and return the history as the last run left it."""
+    c = JobContext(spark, root, lake=lake, label=name)
     key = landing.BY_NAME[table].key
-    return history_from_runs(staged_changes(c, table, columns), key, EXTRACTED_AT, UPDATED_AT, keep=columns)
+    landing.refuse_conflicting_batches(c.landed(table), key)
+    return versions_as_of(write_run_log(c.lake, "gold", name, history_with_runs(c, table, columns)), key).drop(RUN_AT)
 
 
 def _dimension(dim: str, spark, root, lake) -> DataFrame:
-    table, cols = retail.DIMENSIONS[dim]
-    c = JobContext(spark, root, lake=lake, label=dim)
-    return c.lake.write("gold", dim, change_time_history(c, table, cols))
+    return _keep_history(dim, *retail.DIMENSIONS[dim], spark, root, lake)
 
 
 def dim_products(spark, root, lake=None) -> DataFrame:
@@ -72,9 +84,7 @@ def dim_employees(spark, root, lake=None) -> DataFrame:
 
 def customer_history(spark, root, lake=None) -> DataFrame:
     """Type 2 history of staged customers with every attribute, over every daily run."""
-    c = JobContext(spark, root, lake=lake, label="customer-history")
-    cols = landing.BY_NAME["customers"].columns
-    return c.lake.write("gold", "customer_history", change_time_history(c, "customers", cols))
+    return _keep_history("customer_history", "customers", landing.BY_NAME["customers"].columns, spark, root, lake)
 
 
 def catalog_as_of(spark, root, instant=CATALOG_INSTANT) -> DataFrame:
@@ -231,65 +241,69 @@ def dim_customers(spark, root, lake=None) -> DataFrame:
 
 # -- the incremental fact -------------------------------------------------------------------
 
-def fact_after_runs(c: JobContext, axis: RunAxis) -> DataFrame:
-    """The order-line fact after one inclusive-watermark merge per run.
-
-    Run 1 loads its whole wide table; each later run r takes the wide-table
-    lines whose order date is at or after the fact's latest order date and
-    replaces their fact rows.  That mark only grows, and equals the running
-    maximum of each earlier run's latest wide-table order date, so the runs
-    that take an order are known per order; a line's fact row is the wide
-    table row of the last run that took it, stamped with that run.
+def order_takes(segments: DataFrame, axis: RunAxis) -> DataFrame:
+    """The runs of each order segment in which its lines are merged into the fact.
+
+    The fact's mark before a run is the latest order date of all earlier runs,
+    so it never falls: an order is taken from the first run of its segment on,
+    or not at all.  That run lifts the mark to the order's date at least, and
+    the order is taken again only while the mark stays exactly there.
     """
-    seg = order_segments(c, axis).cache()
-    per_run = expand(seg.select("order_id", "start", "end", "order_date"))
-    latest = per_run.groupBy("run_idx").agg(F.max("order_date").alias("_latest"))
-    marks = latest.select(
-        "run_idx",
-        F.max("_latest").over(Window.orderBy("run_idx").rowsBetween(Window.unboundedPreceding, -1)).alias("_mark"),
-    )
+    latest = interval_max(segments.where("order_date is not null"), "order_date", axis.n)
+    earlier = Window.orderBy("run_idx").rowsBetween(Window.unboundedPreceding, -1)
     # One row per run: small by construction.
-    taken = per_run.join(F.broadcast(marks), "run_idx").where(
-        (F.col("run_idx") == 0) | (F.col("order_date") >= F.coalesce(F.col("_mark"), ntz(SENTINEL_MARK)))
+    marks = (
+        axis.runs.select(F.col("batch_idx").alias("run_idx")).join(latest, "run_idx", "left")
+        .select("run_idx", F.max("order_date").over(earlier).alias("_mark"))
+        .withColumn("_until", F.max("run_idx").over(Window.partitionBy("_mark")) + 1)
+        .select(F.col("run_idx").alias("start"), "_mark", *[F.lead(x).over(Window.orderBy("run_idx")).alias(f"_next{x}") for x in ("_mark", "_until")])
     )
-    taken_isl = islands(
-        taken.select("order_id", F.col("run_idx").alias("start"), (F.col("run_idx") + 1).alias("end")), "order_id"
-    ).select("order_id", F.col("start").alias("_ts"), F.col("end").alias("_te"))
-    items = table_intervals(c, axis, "order_items").where(retail.STAGING["order_items"].valid())
-    last_take = (
-        items.select("order_item_id", "order_id", "start", "end")
-        .join(taken_isl, "order_id")
-        .where(F.greatest("start", "_ts") < F.least("end", "_te"))
-        .groupBy("order_item_id")
-        .agg(F.max(F.least("end", "_te") - 1).alias("_take"))
+    again = F.when(F.col("order_date") == F.col("_next_mark"), F.col("_next_until")).otherwise(F.col("start") + 1)
+    return (
+        segments.join(F.broadcast(marks), "start")
+        .where((F.col("start") == 0) | (F.col("order_date") >= F.coalesce("_mark", ntz(SENTINEL_MARK))))
+        .withColumn("end", F.least("end", again)).select(segments.columns)
     )
-    line = items.join(last_take, "order_item_id").where(
-        (F.col("start") <= F.col("_take")) & (F.col("_take") < F.col("end"))
-    ).select("order_item_id", "order_id", "product_id", "quantity", "unit_price",
-             line_amount().alias("line_amount"), F.col("_take").alias("run_idx"))
-    order_attrs = seg.select("order_id", "start", "end", "order_date", "order_status",
-                             "customer_id", "store_id", "employee_id")
-    with_order = line.join(order_attrs, "order_id").where(
-        (F.col("start") <= F.col("run_idx")) & (F.col("run_idx") < F.col("end"))
-    ).drop("start", "end")
+
+
+def fact_changes(c: JobContext, axis: RunAxis) -> DataFrame:
+    """The lines that each run's inclusive-watermark merge writes to the fact, stamped with the run.
+
+    Run 1 loads its whole wide table; each later run takes the wide-table lines
+    whose order date is at or after the fact's latest order date and replaces
+    their fact rows.
+    """
+    # Written, so that the segments are found once.
+    segments = c.lake.write("runs", "order_segments", order_segments(c, axis))
+    items = table_intervals(c, axis, "order_items").where(retail.STAGING["order_items"].valid()).select(
+        "order_item_id", "order_id", "product_id", "quantity", "unit_price", line_amount().alias("line_amount"),
+        F.col("start").alias("_from"), F.col("end").alias("_to"))
+    lines = expand(
+        items.join(order_takes(segments, axis), "order_id")
+        .withColumn("start", F.greatest("start", "_from")).withColumn("end", F.least("end", "_to"))
+    ).drop("start", "end", "_from", "_to")
     products = table_intervals(c, axis, "products").select(
         F.col("product_id").alias("_pid"), "start", retail.STAGING["products"].valid().alias("_staged")
     )
     looked = asof_join(
-        with_order.withColumn("_pid", F.col("product_id")), products, "_pid", "run_idx", "start", ["_staged"],
+        lines.withColumn("_pid", F.col("product_id")), products, "_pid", "run_idx", "start", ["_staged"],
         salt_by="order_item_id",
     )
     looked = looked.withColumn("product_id", F.when(F.coalesce(F.col("_staged"), F.lit(False)), F.col("product_id")))
-    out = axis.instant(looked)
-    return out.select(
-        *retail.FACT_COLUMNS, F.col("line_amount").alias("total_amount"), F.col("run_at").alias(retail.PROCESSED_AT)
-    )
+    return axis.instant(looked).select(
+        *retail.FACT_COLUMNS, F.col("line_amount").alias("total_amount"), F.col("run_at").alias(retail.PROCESSED_AT), RUN_AT)
+
+
+def fact_after_runs(c: JobContext, axis: RunAxis) -> DataFrame:
+    """The order-line fact after the last of those merges."""
+    return rows_as_of(fact_changes(c, axis), "order_item_id").drop(RUN_AT)
 
 
 def fact_orders_incremental(spark, root, lake=None) -> DataFrame:
     """The order-line fact maintained by one inclusive order-date merge per daily run."""
     c = JobContext(spark, root, lake=lake, label="fact-inc")
-    return c.lake.write("gold", "fact_orders", fact_after_runs(c, RunAxis.of(c)))
+    log = write_run_log(c.lake, "gold", "fact_orders", fact_changes(c, RunAxis.of(c)))
+    return rows_as_of(log, "order_item_id").drop(RUN_AT)
 
 
 def fact_with_product_version(spark, root) -> DataFrame:

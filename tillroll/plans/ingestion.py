@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.scalars import SENTINEL_MARK, ntz
 from tillroll.operators.incremental import DuplicateKeyError, apply_with_mark, high_water_mark, mark_value, changed_since
+from tillroll.operators.runs import RUN_AT, rows_as_of, write_run_log
 from tillroll.plans.context import JobContext, one_row_per_table
 from tillroll.sources import landing
 from tillroll.sources.cdc import changed_state, ingest_all, landing_extractor
@@ -100,41 +101,21 @@ def schema_append_columns(spark, root, first_at="2026-01-01 03:00:00", second_at
     return c.lake.write("silver_t", "customers", second)
 
 
-def batch_row_counts(landed: DataFrame, key: str) -> DataFrame:
-    """Rows each landed batch applies (exact copies once), in landing order."""
-    return (
-        landing.distinct_versions(landed, key).groupBy(EXTRACTED_AT).agg(F.count(F.lit(1)).alias("rows"))
-        .orderBy(EXTRACTED_AT)
-    )
-
-
-def refuse_conflicting_batches(landed: DataFrame, key: str) -> None:
-    """Raise when any batch carries two different rows for one key."""
-    bad = (
-        landed.distinct().groupBy(key, EXTRACTED_AT).count().where(F.col("count") > 1).limit(1).collect()
-    )
-    if bad:
-        raise DuplicateKeyError(f"batch has several rows for one key: {bad[0].asDict()}")
-
-
-def replay_bronze(landed: DataFrame, key: str) -> DataFrame:
-    """Bronze after upserting every landed batch in landing order, starting empty.
+def bronze_upsert(spark, root, lake=None) -> DataFrame:
+    """Orders bronze after applying every landed batch in landing order, each replacing its keys' rows whole.
 
-    Applying batches one after another, each replacing its keys' rows whole,
-    composes into one upsert in which each key takes its row from the latest
-    batch that carried it; so the replay is the source state at the last
-    batch, computed in one shuffle on the key.
+    Each batch is kept as it was applied, so bronze can be read as of any of
+    them, and the number of its rows is reported in ``orders_batches``.  A batch
+    with two different rows for one key is refused.
     """
-    return landing.state_at(landed, key)
-
-
-def bronze_upsert(spark, root, lake=None) -> DataFrame:
-    """Orders bronze after applying every landed batch in order (conflicting batches refused)."""
     c = JobContext(spark, root, lake=lake, label="bronze")
     t = landing.BY_NAME["orders"]
     landed = c.landed(t)
-    refuse_conflicting_batches(landed, t.key)
-    return c.lake.write("bronze", t.name, replay_bronze(landed, t.key).select(*t.columns))
+    landing.refuse_conflicting_batches(landed, t.key)
+    batches = landing.distinct_versions(landed, t.key).withColumnRenamed(EXTRACTED_AT, RUN_AT)
+    log = write_run_log(c.lake, "bronze", t.name, batches)
+    c.lake.write("bronze", f"{t.name}_batches", log.groupBy(RUN_AT).agg(F.count(F.lit(1)).alias("rows")))
+    return rows_as_of(log, t.key).select(*t.columns)
 
 
 def _seed_bronze(c: JobContext, instant) -> None:

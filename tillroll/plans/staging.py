@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.scalars import SENTINEL_MARK, ntz
+from tillroll.operators.runs import RUN_AT, rows_as_of, write_run_log
 from tillroll.plans import retail
 from tillroll.plans.context import DEFAULT_RUN_TS, JobContext, one_row_per_table
 from tillroll.sources import landing
-from tillroll.sources.landing import EXTRACTED_AT, UPDATED_AT
+from tillroll.sources.landing import EXTRACTED_AT, UPDATED_AT, refuse_conflicting_batches
 from tillroll.sources.tables import Lake
 
 
@@ -111,8 +112,8 @@ def bronze_reconciliation(spark, root) -> DataFrame:
 
 # -- incremental staging over every daily run ---------------------------------------------
 
-def replay_incremental_staging(landed: DataFrame, table: str) -> DataFrame:
-    """Staging after one incremental run per landed batch, in landing order.
+def incremental_staging_changes(landed: DataFrame, table: str) -> DataFrame:
+    """What each incremental staging run writes, with one run per landed batch, in landing order.
 
     Run 1 stages every valid row; each later run takes the valid bronze rows
     whose ``updated_at`` is strictly after staging's mark and replaces the
@@ -123,9 +124,8 @@ def replay_incremental_staging(landed: DataFrame, table: str) -> DataFrame:
     run of the batch that carried it (afterwards the mark is at least as
     high), and the mark before batch b is the running maximum of the valid
     rows' ``updated_at`` over earlier batches.  So each row is tested once
-    against a per-batch mark, and the staged row of a key is its latest
-    taken row.  The per-batch marks are one row per batch, small by
-    construction, and broadcast to the row test.
+    against a per-batch mark.  The per-batch marks are one row per batch,
+    small by construction, and broadcast to the row test.
     """
     model = retail.STAGING[table]
     key = model.table.key
@@ -140,15 +140,22 @@ def replay_incremental_staging(landed: DataFrame, table: str) -> DataFrame:
     taken = rows.join(F.broadcast(marks), EXTRACTED_AT).where(
         F.col("_first_run") | (F.col(UPDATED_AT) > F.coalesce(F.col("_mark_before"), ntz(SENTINEL_MARK)))
     )
-    latest = landing.state_at(taken.drop("_mark_before", "_first_run"), key, keep_extracted_at=True)
-    out = model.project(latest.withColumnRenamed(EXTRACTED_AT, "_run_at"))
-    return out.withColumnRenamed("_run_at", retail.PROCESSED_AT)
+    rows = taken.drop("_mark_before", "_first_run").withColumn(RUN_AT, F.col(EXTRACTED_AT))
+    return model.project(rows.drop(EXTRACTED_AT)).withColumn(retail.PROCESSED_AT, F.col(RUN_AT))
+
+
+def replay_incremental_staging(landed: DataFrame, table: str) -> DataFrame:
+    """Staging after the last of those runs."""
+    return rows_as_of(incremental_staging_changes(landed, table), landing.BY_NAME[table].key).drop(RUN_AT)
 
 
 def _incremental(table: str, spark, root, lake) -> DataFrame:
+    """Write what every run changes, and return staging as the last run left it."""
     c = JobContext(spark, root, lake=lake, label=f"inc-{table}")
-    out = replay_incremental_staging(c.landed(table), table)
-    return c.lake.write("silver_t", f"stg_{table}", out)
+    key = landing.BY_NAME[table].key
+    refuse_conflicting_batches(c.landed(table), key)
+    log = write_run_log(c.lake, "silver_t", f"stg_{table}", incremental_staging_changes(c.landed(table), table))
+    return rows_as_of(log, key).drop(RUN_AT)
 
 
 def stg_orders_incremental(spark, root, lake=None) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.scalars import ntz
+from tillroll.operators.incremental import DuplicateKeyError
 
 EXTRACTED_AT = "extracted_at"
 UPDATED_AT = "updated_at"
@@ -155,6 +156,13 @@ def distinct_versions(landed: DataFrame, key: str) -> DataFrame:
     return landed.dropDuplicates([key, EXTRACTED_AT])
 
 
+def refuse_conflicting_batches(landed: DataFrame, key: str) -> None:
+    """Raise when any batch carries two different rows for one key."""
+    bad = landed.distinct().groupBy(key, EXTRACTED_AT).count().where(F.col("count") > 1).limit(1).collect()
+    if bad:
+        raise DuplicateKeyError(f"batch has several rows for one key: {bad[0].asDict()}")
+
+
 def state_at(landed: DataFrame, key: str, instant=None, keep_extracted_at: bool = False) -> DataFrame:
     """Per key, the row of the latest batch not after ``instant`` (all batches if None).
 
