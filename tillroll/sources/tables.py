@@ -16,6 +16,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 LAYERS = ("bronze", "silver_t", "silver_b", "gold", "quarantine")
 
@@ -107,6 +109,29 @@ class Lake:
         w.parquet(path)
         return self.spark.read.parquet(path)
 
+    def write_parts(self, layer: str, name: str, df: DataFrame, by: str, parts: list[str]) -> None:
+        """Replace some parts of a table, one for each value of the text column ``by``, and leave the others where they are.
+
+        The new version holds only ``parts``; those without rows become empty folders.
+        """
+        self.write(layer, name, df.where(F.col(by).isin(parts)).hint("rebalance", by), partition_by=[by])
+        for part in parts:
+            p, fs = self._fs(f"{self.current_path(layer, name)}/{by}={part}")
+            fs.mkdirs(p)
+
+    def read_parts(self, layer: str, name: str, schema: StructType, by: str, parts: list[str] | None = None) -> DataFrame:
+        """The table as its parts stand now, each from the latest version that has it; only ``parts`` if given."""
+        newest = {}
+        for v in self._versions(layer, name):
+            p, fs = self._fs(f"{self.table_dir(layer, name)}/v={v:06d}")
+            for status in fs.listStatus(p):
+                folder = status.getPath()
+                if folder.getName().startswith(f"{by}="):
+                    newest[folder.getName()[len(by) + 1:]] = folder.toString()
+        paths = [path for part, path in sorted(newest.items()) if parts is None or part in parts]
+        reader = self.spark.read.schema(schema)
+        return reader.parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def write_many(self, items: dict[tuple[str, str], DataFrame], parallelism: int = 6) -> dict[tuple[str, str], DataFrame]:
         """Write independent tables concurrently, one Spark job per table.
 
