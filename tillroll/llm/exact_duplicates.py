@@ -41,16 +41,16 @@ def find_copies(docs: DataFrame, content_hash: Callable[[Column], Column] = F.md
     text = normalised(F.col("text"))
     groups = stored(
         equal_texts(docs, content_hash).where("group_size > 1")
-        .select("hash", F.col("sha256").alias("_sha256"), "keep_id", "group_size"), "equal-texts")
-    hashed = docs.drop("keep_id", "group_size", "kept", "text_sha256", "hash").select(
+        .select(F.col("hash").alias("_shared"), F.col("sha256").alias("_sha256"), "keep_id", "group_size"), "equal-texts")
+    hashed = docs.drop("keep_id", "group_size", "kept", "text_sha256").select(
         "*", content_hash(text).alias("_hash"), F.sha2(text, 256).alias("text_sha256"))
-    found = hashed.join(groups, (F.col("_hash") == F.col("hash")) & (F.col("text_sha256") == F.col("_sha256")), "left")
+    found = hashed.join(groups, (F.col("_hash") == F.col("_shared")) & (F.col("text_sha256") == F.col("_sha256")), "left")
     keep_id = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
     return (
         found.withColumn("keep_id", keep_id)
         .withColumn("group_size", F.coalesce("group_size", F.lit(1)).cast("long"))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
-        .drop("_hash", "hash", "_sha256")
+        .drop("_hash", "_shared", "_sha256")
     )
 
 

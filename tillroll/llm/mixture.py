@@ -108,22 +108,22 @@ def mix(docs: DataFrame, curriculum: Sequence = CURRICULUM, share: float = SHARE
     targets = source_targets(sums.groupBy("source").agg(F.sum("block_size").alias("source_size")), curriculum, share, most)
     starts = stored(
         sums.join(targets.withColumnRenamed("source", "_s"), same(F.col("source"), F.col("_s")))
-        .withColumn("block_start", sum_before("block_size", ["source"], ["_block"]))
-        .select("_s", F.col("_block").alias("_b"), "block_start", "source_size", "kind", "target"), "mix-starts")
+        .withColumn("_block_start", sum_before("block_size", ["source"], ["_block"]))
+        .select("_s", F.col("_block").alias("_b"), "_block_start", "source_size", F.col("kind").alias("_kind"), "target"), "mix-starts")
     placed = sized.join(starts, same(F.col("source"), F.col("_s")) & (F.col("_block") == F.col("_b")))
-    start = F.col("block_start") + sum_before("size", ["source", "_block"], ["_order", "doc_id", "size"])
+    start = F.col("_block_start") + sum_before("size", ["source", "_block"], ["_order", "doc_id", "size"])
 
     def one_pass(n: int) -> Column:
         begins = F.col("_start") + F.col("source_size") * n
         words = F.greatest(F.lit(0), F.least(F.col("size"), F.round("target").cast("long") - begins))
-        position = moment(F.col("kind"), F.least(F.lit(1.0), begins / F.greatest("target", F.lit(1.0))), curriculum)
+        position = moment(F.col("_kind"), F.least(F.lit(1.0), begins / F.greatest("target", F.lit(1.0))), curriculum)
         return F.struct(position.alias("position"), words.alias("words"))
 
     passes = F.filter(F.array(*[one_pass(n) for n in range(math.ceil(most))]), lambda p: p["words"] > 0)
     return (
         placed.withColumn("_start", start).withColumn("passes", passes)
         .withColumn("taken", F.aggregate("passes", F.lit(0).cast("long"), lambda total, p: total + p["words"]))
-        .drop("_order", "_block", "_s", "_b", "block_start", "kind", "_start")
+        .drop("_order", "_block", "_s", "_b", "_block_start", "_kind", "_start")
     )
 
 

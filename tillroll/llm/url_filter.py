@@ -107,18 +107,18 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
         forms.select("form", "allow", "block", F.explode(_grams(F.col("form"))).alias("gram")).join(ratios, "gram")
         .groupBy("form", "allow", "block").agg(F.avg("log_ratio").alias("log_ratio")), "url-scores")
     threshold = equal_error_threshold(scored)
-    judged = listed.join(scored.select("form", "log_ratio"), F.col("_form") == F.col("form"), "left")
+    judged = listed.join(scored.select(F.col("form").alias("_scored"), "log_ratio"), F.col("_form") == F.col("_scored"), "left")
     by_model = F.when(F.col("log_ratio") < F.lit(threshold), "block").otherwise("allow")
     return (judged.withColumn("verdict", F.coalesce(rule.verdict, by_model)).withColumn("rule", rule.rule)
-            .drop("_rule", "_form", "form"))
+            .drop("_rule", "_form", "_scored"))
 
 
 def equal_error_threshold(scored: DataFrame) -> float:
     """Where the listed addresses' two score distributions, taken as normal, are cut at equal error rates."""
     def moments(weight: str) -> list[Column]:
         w, x = F.col(weight), F.col("log_ratio")
-        mean = F.sum(w * x) / F.sum(w)
-        return [mean, F.sqrt(F.greatest(F.sum(w * x * x) / F.sum(w) - mean * mean, F.lit(1e-12)))]
+        mean = F.try_divide(F.sum(w * x), F.sum(w))
+        return [mean, F.sqrt(F.greatest(F.try_divide(F.sum(w * x * x), F.sum(w)) - mean * mean, F.lit(1e-12)))]
 
     allow, allow_sd, block, block_sd = scored.where("allow + block > 0").select(*moments("allow"), *moments("block")).first()
     return float("-inf") if allow is None or block is None else (allow * block_sd + block * allow_sd) / (allow_sd + block_sd)
