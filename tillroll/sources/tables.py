@@ -50,6 +50,7 @@ class Lake:
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._own: set[str] = set()
 
     # -- paths -----------------------------------------------------------------
     def table_dir(self, layer: str, name: str) -> str:
@@ -103,12 +104,30 @@ class Lake:
         existing = self._all_versions(layer, name)
         nxt = (existing[-1] + 1) if existing else 1
         path = f"{self.table_dir(layer, name)}/v={nxt:06d}"
+        self._own.add(path)
         w = df.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(path)
         return self.spark.read.parquet(path)
 
+    def remove_older(self, layer: str, name: str) -> list[str]:
+        """Remove the table's earlier versions from storage, as far as this object wrote them itself.
+
+        Returns the paths of the others: only who manages the storage may remove what earlier jobs wrote.
+        """
+        left = []
+        for v in self._all_versions(layer, name):
+            path = f"{self.table_dir(layer, name)}/v={v:06d}"
+            if path == self.current_path(layer, name):
+                continue
+            if path in self._own:
+                p, fs = self._fs(path)
+                fs.delete(p, True)
+            else:
+                left.append(path)
+        return left
+
     def write_parts(self, layer: str, name: str, df: DataFrame, by: str, parts: list[str]) -> None:
         """Replace some parts of a table, one for each value of the text column ``by``, and leave the others where they are.
 
