@@ -15,10 +15,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tillroll.functions.scalars import normalized, ntz
-from tillroll.operators.incremental import upsert
 from tillroll.sources.landing import EXTRACTED_AT, UPDATED_AT, SourceTable
 from tillroll.sources.tables import Lake
-from tillroll.streaming.sinks import ensure_folder, read_batches, write_batch_once
+from tillroll.streaming.sinks import committed_attempts, ensure_folder, read_batches, write_batch_once
 
 
 def change_stream(spark: SparkSession, folder: str, table: SourceTable, max_files_per_trigger: int | None = None
@@ -46,13 +45,40 @@ def upsert_latest(bronze: DataFrame | None, batch: DataFrame, key: str) -> DataF
     return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
+def _changes_dir(lake: Lake, table: SourceTable) -> str:
+    return lake.table_dir("changes", table.name)
+
+
+def current_rows(lake: Lake, table: SourceTable) -> DataFrame:
+    """The bronze table with every micro-batch so far, those not yet folded into it included."""
+    folded = lake.read("changes_folded", table.name)
+    through = -1 if folded is None else folded.first()[0]
+    new = read_batches(lake.spark, _changes_dir(lake, table), table.landed_schema, after=through)
+    return upsert_latest(lake.read("bronze", table.name), new, table.key)
+
+
+def fold_changes(lake: Lake, table: SourceTable) -> None:
+    """Write the bronze table anew with all micro-batches in it, so that readers need not merge them again.
+
+    If this stops before it has noted how far it came, the next reader merges
+    some batches twice, which changes nothing.
+    """
+    last = max(committed_attempts(lake.spark, _changes_dir(lake, table)), default=-1)
+    folded = lake.read("changes_folded", table.name)
+    if last >= 0 and (folded is None or folded.first()[0] < last):
+        lake.write("bronze", table.name, current_rows(lake, table))
+        lake.write("changes_folded", table.name, lake.spark.createDataFrame([(last,)], "through long"))
+
+
 def run_bronze_stream(spark: SparkSession, folder: str, table: SourceTable, lake: Lake, checkpoint: str,
                       max_files_per_trigger: int | None = None) -> None:
-    """Upsert every arriving change file into ``bronze.<table>``, writing bronze after each micro-batch."""
+    """Upsert every arriving change file into ``bronze.<table>``.
 
+    A micro-batch writes only its own rows.  They are merged when read
+    (:func:`current_rows`), and folded into the table at the end of the run.
+    """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        current = lake.read("bronze", table.name)
-        lake.write("bronze", table.name, upsert_latest(current, batch, table.key))
+        write_batch_once(batch.dropDuplicates([table.key, EXTRACTED_AT]), _changes_dir(lake, table), batch_id)
 
     q = (
         change_stream(spark, folder, table, max_files_per_trigger)
@@ -62,6 +88,7 @@ def run_bronze_stream(spark: SparkSession, folder: str, table: SourceTable, lake
         .start()
     )
     q.awaitTermination()
+    fold_changes(lake, table)
 
 
 # -- live order-status board -------------------------------------------------------------------
@@ -132,10 +159,13 @@ def status_board(spark: SparkSession, sink: str) -> DataFrame:
 
 # -- daily change windows with a watermark -----------------------------------------------------
 
-_KEPT_SCHEMA = T.StructType([
-    T.StructField("day", T.DateType()), T.StructField("order_item_id", T.LongType()),
-])
-_PROGRESS_SCHEMA = T.StructType([T.StructField("max_event", T.TimestampNTZType())])
+_OPEN_SCHEMA = "day date, order_item_id long, changes long"
+_FINAL_SCHEMA = "day date, changes long, items long"
+_PROGRESS_SCHEMA = "max_event timestamp_ntz"
+
+
+def _windows(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("day").agg(F.sum("changes").alias("changes"), F.count_distinct("order_item_id").alias("items"))
 
 
 def run_daily_changes(spark: SparkSession, folder: str, table: SourceTable, state_root: str, checkpoint: str,
@@ -144,36 +174,38 @@ def run_daily_changes(spark: SparkSession, folder: str, table: SourceTable, stat
 
     Before each landed batch the watermark is the largest ``updated_at`` of
     all earlier landed batches minus ``lateness_hours``; a row strictly
-    before it is dropped.  The running maximum is kept per micro-batch in
-    ``<state_root>/progress`` and the kept rows in ``<state_root>/kept``,
-    both written once per micro-batch, so a replayed micro-batch changes
-    nothing.  Landed batches inside one micro-batch are ordered by
+    before it is dropped.  Landed batches inside one micro-batch are ordered by
     ``extracted_at``, so the watermark is exact whatever the grouping.
-    """
-    progress_dir = f"{state_root}/progress"
-    kept_dir = f"{state_root}/kept"
 
+    Once the watermark has passed a day, its counts are written to
+    ``<state_root>/final``, once, and its lines are forgotten.  ``open`` and
+    ``progress`` hold what the next micro-batch needs: the lines of the days
+    still open, and the largest ``updated_at``.  Each micro-batch writes its
+    own, so one that is repeated changes nothing.
+    """
     def apply(batch: DataFrame, batch_id: int) -> None:
         sp = batch.sparkSession
-        done = read_batches(sp, progress_dir, _PROGRESS_SCHEMA)
-        prior = done.agg(F.max("max_event").alias("m")).collect()[0]["m"]
+        before = {"after": batch_id - 2, "until": batch_id - 1}
+        prior = read_batches(sp, f"{state_root}/progress", _PROGRESS_SCHEMA, **before).agg(F.max("max_event")).first()[0]
         per_batch = batch.groupBy(EXTRACTED_AT).agg(F.max(UPDATED_AT).alias("_bmax"))
         w = Window.orderBy(EXTRACTED_AT).rowsBetween(Window.unboundedPreceding, -1)
         prior_lit = ntz(prior) if prior is not None else F.lit(None).cast("timestamp_ntz")
+        lateness = F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
         # One row per landed batch in this micro-batch: small by construction.
-        marks = per_batch.select(
-            EXTRACTED_AT,
-            F.greatest(F.max("_bmax").over(w), prior_lit).alias("_seen"),
+        marks = per_batch.select(EXTRACTED_AT, (F.greatest(F.max("_bmax").over(w), prior_lit) - lateness).alias("_mark"))
+        kept = (
+            batch.join(F.broadcast(marks), EXTRACTED_AT).where(F.col("_mark").isNull() | (F.col(UPDATED_AT) >= F.col("_mark")))
+            .groupBy(F.col(UPDATED_AT).cast("date").alias("day"), "order_item_id").agg(F.count(F.lit(1)).alias("changes"))
         )
-        rows = batch.join(F.broadcast(marks), EXTRACTED_AT)
-        wm = F.col("_seen") - F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
-        kept = rows.where(F.col("_seen").isNull() | (F.col(UPDATED_AT) >= wm)).select(
-            F.col(UPDATED_AT).cast("date").alias("day"), "order_item_id"
-        )
-        write_batch_once(kept, kept_dir, batch_id)
-        newest = batch.agg(F.max(UPDATED_AT).alias("m")).collect()[0]["m"]
+        newest = batch.agg(F.max(UPDATED_AT)).first()[0]
         top = max([x for x in (prior, newest) if x is not None], default=None)
-        write_batch_once(sp.createDataFrame([(top,)], _PROGRESS_SCHEMA), progress_dir, batch_id)
+        final = F.lit(False) if top is None else F.date_add("day", 1).cast("timestamp_ntz") <= ntz(top) - lateness
+        rows = read_batches(sp, f"{state_root}/open", _OPEN_SCHEMA, **before).unionByName(kept).persist()
+        write_batch_once(_windows(rows.where(final)), f"{state_root}/final", batch_id)
+        write_batch_once(rows.where(~final).groupBy("day", "order_item_id").agg(F.sum("changes").alias("changes")),
+                         f"{state_root}/open", batch_id)
+        write_batch_once(sp.createDataFrame([(top,)], _PROGRESS_SCHEMA), f"{state_root}/progress", batch_id)
+        rows.unpersist()
 
     q = (
         change_stream(spark, folder, table, max_files_per_trigger)
@@ -185,10 +217,13 @@ def run_daily_changes(spark: SparkSession, folder: str, table: SourceTable, stat
     q.awaitTermination()
 
 
+def final_days(spark: SparkSession, state_root: str) -> DataFrame:
+    """The days that no later change can reach: day, changes and distinct order lines."""
+    return read_batches(spark, f"{state_root}/final", _FINAL_SCHEMA)
+
+
 def daily_changes(spark: SparkSession, state_root: str) -> DataFrame:
-    """Per day: kept change rows and distinct order lines among them."""
-    k = read_batches(spark, f"{state_root}/kept", _KEPT_SCHEMA)
-    return k.groupBy("day").agg(
-        F.count(F.lit(1)).cast("bigint").alias("changes"),
-        F.count_distinct("order_item_id").cast("bigint").alias("items"),
-    )
+    """The same for all days so far, with the open ones as they stand."""
+    last = max(committed_attempts(spark, f"{state_root}/open"), default=0)
+    still_open = _windows(read_batches(spark, f"{state_root}/open", _OPEN_SCHEMA, after=last - 1))
+    return final_days(spark, state_root).unionByName(still_open)
