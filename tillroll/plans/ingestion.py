@@ -180,7 +180,10 @@ def constraint_violations(states: dict[str, DataFrame]) -> DataFrame:
         for col, parent in t.references:
             pk = landing.BY_NAME[parent].key
             parents = states[parent].select(F.col(pk).alias("_pk")).where(F.col("_pk").isNotNull())
-            orphans = df.where(F.col(col).isNotNull()).join(parents, F.col(col) == F.col("_pk"), "left_anti")
+            # Each referenced key is looked up once, however many rows refer to it.
+            unknown = df.select(F.col(col).alias("_fk")).where("_fk is not null").distinct().join(
+                parents, F.col("_fk") == F.col("_pk"), "left_anti")
+            orphans = df.join(unknown, F.col(col) == F.col("_fk"))
             parts.append(orphans.select(
                 F.lit(t.name).alias("table_name"), F.col(t.key).alias("row_key"),
                 F.lit(col).alias("column_name"), F.lit("foreign_key").alias("violation")))
@@ -194,7 +197,8 @@ def constrained_load(spark, root, lake=None) -> DataFrame:
     to the typed bronze tables; a primary-key violation fails the load.
     """
     c = JobContext(spark, root, lake=lake, label="constrained")
-    states = {t.name: c.state(t.name).select(*t.columns) for t in SOURCE_TABLES}
+    states = {name: df for (_, name), df in c.lake.write_many(
+        {("arriving", t.name): c.state(t.name).select(*t.columns) for t in SOURCE_TABLES}).items()}
     violations = c.lake.write("quarantine", "constraint_violations", constraint_violations(states))
     if violations.where(F.col("violation") == "primary_key").limit(1).count():
         raise DuplicateKeyError("primary-key violations found; load refused")
@@ -209,23 +213,27 @@ _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
 def clone_tables(spark: SparkSession, tables: dict[str, DataFrame], sandbox: str, location: str,
-                 source_namespace: str = "bronze") -> None:
+                 source_namespace: str = "bronze") -> bool:
     """Copy tables into a sandbox database, replacing an earlier sandbox of that name.
 
     The copies are files under ``location``, a folder that doesn't exist yet,
     registered in the catalog as external tables.  Refusing a sandbox named
-    like the source keeps experiments off the source tables.
+    like the source keeps experiments off the source tables.  Returns whether
+    the database is new; its own folder then lies under ``location`` too.
     """
     if not _IDENT.match(sandbox):
         raise ValueError(f"bad sandbox name {sandbox!r}")
     if sandbox.lower() == source_namespace.lower():
         raise ValueError("the sandbox must differ from the source namespace")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {sandbox}")
     for name, df in tables.items():
         df.write.parquet(f"{location}/{name}")
+    created = not spark.catalog.databaseExists(sandbox)
+    if created:
+        spark.sql(f"CREATE DATABASE {sandbox} LOCATION '{location}/database'")
     empty_sandbox(spark, sandbox)
     for name in tables:
         spark.catalog.createTable(f"{sandbox}.{name}", path=f"{location}/{name}", source="parquet")
+    return created
 
 
 def empty_sandbox(spark: SparkSession, sandbox: str) -> None:
@@ -244,13 +252,17 @@ def empty_sandbox(spark: SparkSession, sandbox: str) -> None:
         spark.sql(f"DROP TABLE {sandbox}.`{t.name}`")
 
 
-def sandbox_clone(spark, root, sandbox: str | None = None, lake=None) -> DataFrame:
-    """Copy bronze into a sandbox and compare: per table source rows, clone rows, same content."""
+def sandbox_clone(spark, root, sandbox: str | None = None, lake=None, drop: bool = False) -> DataFrame:
+    """Copy bronze into a sandbox and compare: per table source rows, clone rows, same content.
+
+    ``drop`` takes the sandbox out of the catalog once it is compared, its
+    database too if this run made it.
+    """
     c = JobContext(spark, root, lake=lake, label="sandbox")
     sandbox = sandbox or f"sandbox_{uuid.uuid4().hex[:8]}"
     written = c.lake.write_many({("bronze", t.name): c.state(t.name).select(*t.columns) for t in SOURCE_TABLES})
     bronze = {name: df for (_, name), df in written.items()}
-    clone_tables(spark, bronze, sandbox, f"{c.lake.root}/sandbox/{sandbox}-{uuid.uuid4().hex[:8]}")
+    created = clone_tables(spark, bronze, sandbox, f"{c.lake.root}/sandbox/{sandbox}-{uuid.uuid4().hex[:8]}")
     rows = []
     for t in SOURCE_TABLES:
         src, cl = bronze[t.name], spark.table(f"{sandbox}.{t.name}")
@@ -262,7 +274,12 @@ def sandbox_clone(spark, root, sandbox: str | None = None, lake=None) -> DataFra
             (diff.agg(F.count(F.lit(1))).scalar() == 0).alias("same_content"),
         )
         rows.append(stats)
-    return c.lake.write("quarantine", f"{sandbox}_report", one_row_per_table(rows))
+    report = c.lake.write("quarantine", f"{sandbox}_report", one_row_per_table(rows))
+    if drop:
+        empty_sandbox(spark, sandbox)
+        if created:
+            spark.sql(f"DROP DATABASE {sandbox} RESTRICT")
+    return report
 
 
 def adhoc_layer_sql(spark, root, query: str | None = None, lake=None) -> DataFrame:
