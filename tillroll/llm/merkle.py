@@ -29,17 +29,20 @@ from tillroll.llm.words import fold, text_slices, token_starts
 WORDS_PER_PASSAGE = 4
 PARAGRAPHS_PER_SECTION = 4
 _NODE = 5
+# Ranges of ids that documents are dealt to, at most.
+MOST_BLOCKS = 10_000
 
 
 def fingerprints(texts: pa.Array) -> list[str]:
     """Fingerprint every text; null counts as empty."""
     out: list[str] = []
     for _, _, raw, starts in text_slices(texts):
-        out += _slice_fingerprints(raw, starts)
+        out += _slice_fingerprints(raw, starts)[0]
     return out
 
 
-def _slice_fingerprints(raw: np.ndarray, starts: np.ndarray) -> list[str]:
+def _slice_fingerprints(raw: np.ndarray, starts: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """The fingerprint of each text, and where each passage of all texts begins."""
     words = token_starts(raw, starts)
     word = fold(raw, words)
     breaks = np.add.reduceat(raw == 10, words) > 0 if len(words) else np.zeros(0, dtype=bool)
@@ -67,7 +70,7 @@ def _slice_fingerprints(raw: np.ndarray, starts: np.ndarray) -> list[str]:
         body = [f".{section_text[i * _NODE:(i + 1) * _NODE]}{passage_text[p * _NODE:q * _NODE]}"
                 for i, p, q in zip(range(a, b), cuts[:-1], cuts[1:], strict=True)]
         out.append(root.hexdigest() + "".join(body))
-    return out
+    return out, words[passages]
 
 
 def _names(hashes: np.ndarray) -> str:
@@ -95,19 +98,52 @@ def likeness(a: str, b: str) -> float:
     return matched / max(common + differ_a.total(), common + differ_b.total(), 1)
 
 
+def new_passages(old: str | None, new: str | None) -> list[str]:
+    """The passages of ``new`` that ``old`` lacks, in reading order: what an edit wrote.
+
+    Sections with equal hashes are passed over whole.  Null counts as empty.
+    Call it the other way round for what the edit removed.
+    """
+    before = Counter(fingerprints(pa.array([old], pa.string()))[0].split(".")[1:])
+    found = []
+    for _, _, raw, starts in text_slices(pa.array([new], pa.string())):
+        (after,), passages = _slice_fingerprints(raw, starts)
+        sections = after.split(".")[1:]
+        kept = before & Counter(sections)
+        known = Counter(node for s in (before - kept).elements() for node in _nodes(s))
+        ends, at = np.r_[passages[1:], len(raw)], 0
+        for section in sections:
+            equal = kept[section] > 0
+            kept[section] -= equal
+            for node in _nodes(section):
+                if not equal and known[node]:
+                    known[node] -= 1
+                elif not equal:
+                    found.append(raw[passages[at]:ends[at]].tobytes().decode())
+                at += 1
+    return found
+
+
 def with_follower(docs: DataFrame) -> DataFrame:
     """Bring every document together with the next one by doc_id, without a global sort in one task.
 
     Documents are dealt to blocks of consecutive ids.  The first document of
     each block is also sent to the end of the block before it (the very first
-    to the end of the last), marked ``_guest``.  Rows come back sorted inside
+    to the end of the last), marked ``_guest``.  A document finds its block by
+    binary search.  There are at most MOST_BLOCKS, which bounds what the driver
+    holds; larger corpora have larger blocks, which are streamed.  Rows come back sorted inside
     each partition, so the row after a document is its follower.
     """
-    blocks = block_count(docs.count())
+    blocks = min(block_count(docs.count()), MOST_BLOCKS)
     cuts = docs.approxQuantile("doc_id", [i / blocks for i in range(1, blocks)], 0.2 / blocks) if blocks > 1 else []
-    cuts = sorted({int(c) for c in cuts})
-    block = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c <= F.col("doc_id"))) if cuts else F.lit(0)
-    dealt = docs.withColumn("_block", F.greatest(block, F.lit(0)))
+    cuts = np.unique(np.array(cuts, dtype=np.int64))
+
+    @F.arrow_udf("int")
+    def block(ids: pa.Array) -> pa.Array:
+        numbers = ids.fill_null(np.iinfo(np.int64).min).to_numpy(zero_copy_only=False)
+        return pa.array(np.searchsorted(cuts, numbers, side="right"), pa.int32())
+
+    dealt = docs.withColumn("_block", block("doc_id"))
     firsts = sorted(dealt.groupBy("_block").agg(F.min("doc_id").alias("first")).collect())
     if not firsts:
         return dealt.withColumn("_guest", F.lit(False))

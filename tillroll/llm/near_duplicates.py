@@ -11,7 +11,8 @@ then on.  The rest goes in steps that never compare all members of a group:
 3. In each list, all documents are compared with the most typical one.  Copies
    that drifted apart from a common origin join up this way.
 4. Where a list still holds several groups, only the documents outside its
-   largest group are compared with the others.
+   largest group are compared with the others, and of two documents at least
+   one must lack few of the values that similar documents share.
 
 A comparison estimates the similarity from the union of both sketches; what
 may reach the limit is verified on the whole shingle sets.
@@ -125,26 +126,39 @@ def verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, percent: in
     return passed.where("sure").select("a", "b").union(exact.select("a", "b"))
 
 
+def most_missed(percent: int) -> float:
+    """How many values of the sketch of their union two similar documents may not share, both sides together."""
+    return SKETCH * (1 - percent / 100 + _noise(percent / 100))
+
+
 def _listings(sketches: DataFrame, percent: int) -> DataFrame:
-    """Rows (value, doc_id, n_shingles, place, most): the rare values under which each document is to be found.
+    """Rows (value, doc_id, n_shingles, place, most, missed): the rare values under which each document is to be found.
 
     ``place`` counts the document's values that are rarer.  A similar document
     found under this value has none of them in its sketch, and can have
     ``most`` shingles at most.  If both sketches are whole sets, it lacks those
     shingles altogether.  Else they may only lie above the longer document's
     last sketch value, so nothing but the ratio of sizes bounds it.
+
+    ``missed`` counts the rarer ones among the document's lowest values only.
+    Those of two similar documents lie in the sketch of their union, so any
+    that only one of them has is a true difference: see :func:`most_missed`.
     """
     t = percent / 100
-    values = sketches.select("doc_id", "n_shingles", F.size("sketch").alias("m"), F.explode("sketch").alias("value"))
+    lowest = math.ceil(SKETCH - most_missed(percent))
+    values = sketches.select("doc_id", "n_shingles", F.size("sketch").alias("m"), F.posexplode("sketch").alias("at", "value")).withColumn(
+        "low", (F.col("at") < lowest).cast("int"))
     common = stored(values.groupBy("value").count().where("count > 1"), "common-values")
     rare_first = Window.partitionBy("doc_id").orderBy("count", "value")
+    whole = Window.partitionBy("doc_id")
     placed = values.join(common, "value").withColumn(
-        "place", F.col("m") - F.count(F.lit(1)).over(Window.partitionBy("doc_id")) + F.row_number().over(rare_first) - 1)
+        "place", F.col("m") - F.count(F.lit(1)).over(whole) + F.row_number().over(rare_first) - 1).withColumn(
+        "missed", F.least("m", F.lit(lowest)) - F.sum("low").over(whole) + F.sum("low").over(rare_first) - F.col("low"))
     n, left = F.col("n_shingles"), F.col("m") - F.col("place")
     most = F.when(n <= SKETCH * t, left * ((1 + t) / t) - n).otherwise(n / t) + 1e-6
     # Similar documents share at least this many values of their sketches.
     shared = F.least(t * n, F.lit(SKETCH * (t - _noise(t)))) - 1e-6
-    return placed.withColumn("most", most).where(left >= shared).select("value", "doc_id", "n_shingles", "place", "most")
+    return placed.withColumn("most", most).where(left >= shared).select("value", "doc_id", "n_shingles", "place", "most", "missed")
 
 
 def links(sketches: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -181,9 +195,14 @@ def links(sketches: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     mixed = stored(grouped.join(largest, "value").withColumn("rarer", F.collect_list("value").over(rarer)), "mixed-lists")
     outside = mixed.where("component != top").select(
         "value", F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("most").alias("most_a"),
-        F.col("component").alias("c_a"), F.col("rarer").alias("rarer_a"))
+        F.col("component").alias("c_a"), F.col("rarer").alias("rarer_a"), F.col("missed").alias("missed_a"))
     once = ((F.col("component") == F.col("top")) | (F.col("a") < F.col("doc_id"))) & ~F.arrays_overlap("rarer", "rarer_a")
-    rest = mixed.join(outside, "value").where((F.col("c_a") != F.col("component")) & fits & once).select(
+    # One of two similar documents misses at most half of what both may miss.  Pages that share only a template all miss
+    # more, so none of them is compared with the rest of its list.
+    bound = most_missed(percent)
+    met = mixed.join(outside.where(F.col("missed_a") <= bound / 2), "value").unionByName(
+        mixed.where(F.col("missed") <= bound / 2).join(outside.where(F.col("missed_a") > bound / 2), "value"))
+    rest = met.where((F.col("c_a") != F.col("component")) & fits & once & (F.col("missed") + F.col("missed_a") <= bound)).select(
         F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
     pairs = stored(rest.join(stars, ["a", "b"], "left_anti"), "rest-pairs")
     return found if pairs.isEmpty() else found.union(verified(pairs, sketches, docs, percent))
