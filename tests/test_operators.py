@@ -211,3 +211,24 @@ def test_freshness_thresholds(spark):
         "table_name string, newest timestamp_ntz")
     got = {r["table_name"]: r["status"] for r in quality.freshness(newest, ntz(run)).collect()}
     assert got == {"a": "pass", "b": "warn", "c": "warn", "d": "error", "e": "error"}
+
+
+def test_presence_over_many_runs_is_stored_once_per_segment(spark, lake):
+    from tillroll.plans.context import JobContext
+    from tillroll.plans.dimensions import RunAxis, write_orders_history
+
+    runs = spark.range(300).selectExpr("cast(id as int) batch_idx", "timestamp_ntz'2025-01-01 03:00:00' + make_interval(0, 0, 0, id) extracted_at")
+    segments = spark.sql("""
+        select stack(2, 0, 200, 'new', 250, 300, 'paid') as (start, end, order_status), id as order_id, id as customer_id,
+               timestamp_ntz'2025-01-01' order_date, id as store_id, id as employee_id from range(20)""")
+    c = JobContext(spark, "unused", lake=lake)
+    history = write_orders_history(c, RunAxis(runs, 300), segments)
+    assert spark.read.parquet(lake.current_path("gold", "dim_orders")).count() == 40
+    one = lake.read("gold", "dim_orders").where("order_id = 7").orderBy("valid_from").collect()
+    assert history.count() == 20 * 250 and len(one) == 250
+    instants = [r.valid_from for r in one]
+    assert [r.valid_to for r in one] == [*instants[1:], None] and (instants[200] - instants[199]).days == 51
+    assert [r.order_status for r in one] == ["new"] * 200 + ["paid"] * 50
+    # Rows of an unfolded table are stored as they are when written again.
+    again = lake.write("gold", "dim_orders", history.where("order_id = 7"))
+    assert again.columns == history.columns and again.count() == 250
