@@ -68,3 +68,9 @@ def test_sql_does_not_change_the_lake_it_reads(spark, sf001, lake):
     rows = ingestion.adhoc_layer_sql(spark, sf001, lake=lake).collect()
     assert [tuple(r) for r in rows] == [("bronze_stores", 3)]
     assert lake.version_count("bronze", "stores") == 1
+
+
+def test_replay_keeps_every_run_without_a_stored_row_for_each(spark, sf001, lake):
+    counts = {r.table_name: r.row_count for r in refresh.lakehouse_daily_replay(spark, sf001, lake=lake).collect()}
+    for name in ("dim_orders", "dim_customers"):
+        assert counts[name] == lake.read("gold", name).count() > 20 * spark.read.parquet(lake.current_path("gold", name)).count()
