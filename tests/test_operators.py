@@ -232,3 +232,13 @@ def test_presence_over_many_runs_is_stored_once_per_segment(spark, lake):
     # Rows of an unfolded table are stored as they are when written again.
     again = lake.write("gold", "dim_orders", history.where("order_id = 7"))
     assert again.columns == history.columns and again.count() == 250
+
+
+def test_intervals_of_landed_rows_take_one_shuffle(spark):
+    from tillroll.operators.intervals import version_intervals
+    from tillroll.sources.landing import distinct_versions
+
+    rows = spark.range(10).selectExpr("id % 3 as k", "id % 4 as extracted_at", "cast(id % 4 as int) as run_idx")
+    found = version_intervals(distinct_versions(rows.unionByName(rows), "k"), "k", 4)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert found.count() == 10
