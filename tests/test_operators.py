@@ -242,3 +242,8 @@ def test_intervals_of_landed_rows_take_one_shuffle(spark):
     found = version_intervals(distinct_versions(rows.unionByName(rows), "k"), "k", 4)
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert found.count() == 10
+
+
+def test_lake_tables_are_stored_with_a_dense_compression(spark, lake):
+    lake.write("gold", "numbers", spark.range(5))
+    assert all(f.endswith(".zstd.parquet") for f in lake.read("gold", "numbers").inputFiles())
