@@ -3,12 +3,14 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.operators.groups import connected_groups
 from tillroll.operators.quality import Check
 from tillroll.plans import comparisons, ingestion, release, retail
 from tillroll.plans.deletions import sync_deletions
-from tillroll.plans.gold import lakehouse_first_load
+from tillroll.plans.gold import build_obt, lakehouse_first_load
+from tillroll.plans.staging import build_stg_products
 from tillroll.sources.landing import SOURCE_TABLES
 
 CUT = "2026-07-01 06:00:00"
@@ -63,6 +65,44 @@ def test_change_feed_turns_the_earlier_table_into_the_later(spark):
                     5: ("insert", None, None, None)}
 
 
+def test_change_feed_stores_unchanged_lines_once(spark, sf001, lake):
+    comparisons.obt_change_feed(spark, sf001, lake=lake)
+    stored = spark.read.parquet(lake.table_dir("silver_b", "obt"))
+    assert stored.count() < 1.5 * stored.select("order_item_id").distinct().count()
+    # The lake shows the later state.
+    for layer, name, now in (("silver_b", "obt", build_obt(spark, sf001)),
+                             ("silver_t", "stg_products", build_stg_products(spark, sf001).drop("processed_at"))):
+        read = lake.read(layer, name).select(now.columns)
+        assert read.exceptAll(now).isEmpty() and now.exceptAll(read).isEmpty()
+
+
+def test_change_feed_finds_lookups_that_came_or_went(spark, tmp_path):
+    first, second = "2026-05-01 03:00:00", "2026-06-01 03:00:00"
+    landed = {
+        "stores": [(1, "Old", first), (1, "New", second), (2, "Same", first)],
+        "customers": [(1, "Late", second), (2, "Known", first)],
+        "employees": [(1, "Eve", first)],
+        "products": [(1, "Lamp", 5, first), (1, "Lamp", 0, second), (2, "Cup", 5, first), (2, "Cup", 6, second)],
+        "orders": [(1, 1, 2, first), (2, 2, 1, first), (3, 2, 2, first), (4, 2, 2, second)],
+        "order_items": [(1, 1, 2, 1, first), (2, 2, 2, 1, first), (3, 3, 1, 1, first), (4, 3, 2, 1, first), (5, 4, 2, 1, second),
+                        (6, 3, 2, 1, first), (6, 3, 2, 0, second)],
+    }
+    names = {"stores": "store_id, store_name", "customers": "customer_id, first_name", "employees": "employee_id, first_name",
+             "products": "product_id, product_name, unit_price", "orders": "order_id, customer_id, store_id",
+             "order_items": "order_item_id, order_id, product_id, quantity"}
+    for t in SOURCE_TABLES:
+        columns = [*names[t.name].split(", "), "extracted_at"]
+        rows = [{"unit_price": 1, **dict(zip(columns, row))} for row in landed[t.name]]
+        spark.createDataFrame([tuple(str(r[f]) if f in r else None for f in t.schema.names) for r in rows],
+                              ", ".join(f"{f} string" for f in t.schema.names)).select(
+            *[F.col(f.name).cast(f.dataType) for f in t.schema]).write.parquet(f"{tmp_path}/cdc_{t.name}.parquet")
+    feed = {r.order_item_id: r for r in comparisons.obt_change_feed(spark, str(tmp_path), first, second).collect()}
+    assert {k: (r.change, r.changed_columns) for k, r in feed.items()} == {
+        1: ("update", ["customer_first_name", "customer_id"]), 2: ("update", ["store_name"]),
+        3: ("update", ["product_id", "product_name"]), 5: ("insert", None), 6: ("delete", None)}
+    assert feed[1].customer_first_name == "Late" and feed[3].product_id is None and feed[6].quantity == 1
+
+
 def test_dropped_sandbox_leaves_no_database(spark, sf001, lake):
     report = ingestion.sandbox_clone(spark, sf001, sandbox="short_lived", lake=lake, drop=True)
     assert all(r.same_content for r in report.collect())

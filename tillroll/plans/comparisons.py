@@ -14,13 +14,6 @@ from tillroll.sources.tables import Lake
 LINE = "order_item_id"
 
 
-def wide_at(c: JobContext, instant: str) -> DataFrame:
-    """The wide table over the source as it stood at ``instant``, written with its staging tables."""
-    staged = c.lake.write_many({
-        ("silver_t", f"stg_{t.name}"): c.staged(t.name, instant, ntz(instant)) for t in SOURCE_TABLES})
-    return c.lake.write("silver_b", "obt", retail.obt({name: df for (_, name), df in staged.items()}))
-
-
 def line_changes(before: DataFrame, after: DataFrame, key: str = LINE) -> DataFrame:
     """One row per ``key`` whose row differs between two tables of the same columns, each with unique keys.
 
@@ -41,17 +34,6 @@ def line_changes(before: DataFrame, after: DataFrame, key: str = LINE) -> DataFr
     )
 
 
-def obt_change_feed(spark: SparkSession, root: str, since: str = "2026-05-31 03:00:00", until: str = "2026-06-30 03:00:00",
-                    lake: Lake | None = None) -> DataFrame:
-    """Every line of the wide table that differs between the refreshes at ``since`` and ``until``.
-
-    A renamed customer, store or product changes all its lines.  Applying the
-    feed to the earlier table gives the later one.
-    """
-    c = JobContext(spark, root, lake=lake, run_ts=until, label="change-feed")
-    return c.lake.write("silver_b", "obt_changes", line_changes(wide_at(c, since), wide_at(c, until)))
-
-
 def _versions(c: JobContext, table: str, until: str) -> DataFrame:
     """Rows landed up to ``until``, each with the instant ``replaced_at`` at which a later batch replaced it, if any did."""
     t = BY_NAME[table]
@@ -64,6 +46,67 @@ def _stood_at(instant: Column, rows: str) -> Column:
     return (landed <= instant) & (replaced.isNull() | (instant < replaced))
 
 
+def _staged_at_both(c: JobContext, table: str, since: str, until: str) -> DataFrame:
+    """Staging rows as they stood at two instants, each once: ``at`` is 1 (since), 2 (until) or 3 (both).
+
+    Where a key had no valid row at an instant, a row for it has ``present`` false.
+    """
+    t, model = BY_NAME[table], retail.STAGING[table]
+    at = F.when(_stood_at(ntz(since), "v"), 1).otherwise(0) + F.when(_stood_at(ntz(until), "v"), 2).otherwise(0)
+    rows = _versions(c, table, max(since, until)).alias("v").withColumn("at", at).where("at > 0").withColumn(
+        "known", F.sum("at").over(Window.partitionBy(t.key)).cast("int"))
+    own = F.struct("at", model.valid().alias("present"))
+    missing = F.struct((3 - F.col("known")).alias("at"), F.lit(False).alias("present"))
+    seen = F.explode(F.when(F.col("known") < 3, F.array(own, missing)).otherwise(F.array(own)))
+    return model.project(rows.withColumn("seen", seen).select(*t.columns, "seen.at", "seen.present"))
+
+
+def wide_at_both(c: JobContext, since: str, until: str) -> DataFrame:
+    """The wide table as it stood at two instants, with ``at`` as in its staging tables: a line that stayed as it was is one row.
+
+    The tables are written, and read from the lake as they stood at ``until``.
+    """
+    def stored(layer: str, name: str) -> DataFrame:
+        return c.spark.read.parquet(c.lake.current_path(layer, name))
+
+    c.lake.write_many(
+        {("silver_t", f"stg_{t.name}"): _staged_at_both(c, t.name, since, until) for t in SOURCE_TABLES},
+        read_as={("silver_t", f"stg_{t.name}"): f"""
+            select {", ".join(retail.STAGING[t.name].columns)}, timestamp_ntz '{until}' as {retail.PROCESSED_AT}
+            from {{stored}} where present and at & 2 <> 0""" for t in SOURCE_TABLES})
+    staged = {f"stg_{t.name}": stored("silver_t", f"stg_{t.name}") for t in SOURCE_TABLES}
+    spec = retail.OBT_SPEC
+    lookups = {j["alias"] for j in spec["joins"] if j["type"] == "left"}
+    for side in (spec["base"], *spec["joins"]):
+        if side["alias"] not in lookups:
+            staged[side["ref"]] = staged[side["ref"]].where("present")
+    # Rows meet only if they stood at the same instant.
+    at, joins = f"{spec['base']['alias']}.at", []
+    for j in spec["joins"]:
+        joins.append({**j, "on": f"{j['on']} and ({at} & {j['alias']}.at) <> 0"})
+        at = f"({at} & coalesce({j['alias']}.at, 3))"
+    columns = []
+    for x in spec["columns"]:
+        alias = x["expr"].split(".")[0]
+        columns.append({**x, "expr": f"if({alias}.present, {x['expr']}, null)"} if alias in lookups else x)
+    wide = retail.obt(staged, {**spec, "joins": joins, "columns": [*columns, {"expr": at, "alias": "at"}]})
+    names = ", ".join(x["alias"] for x in columns)
+    c.lake.write("silver_b", "obt", wide, read_as=f"select {names} from {{stored}} where at & 2 <> 0")
+    return stored("silver_b", "obt")
+
+
+def obt_change_feed(spark: SparkSession, root: str, since: str = "2026-05-31 03:00:00", until: str = "2026-06-30 03:00:00",
+                    lake: Lake | None = None) -> DataFrame:
+    """Every line of the wide table that differs between the refreshes at ``since`` and ``until``.
+
+    A renamed customer, store or product changes all its lines.  Applying the
+    feed to the earlier table gives the later one.
+    """
+    c = JobContext(spark, root, lake=lake, run_ts=until, label="change-feed")
+    wide = wide_at_both(c, since, until)
+    return c.lake.write("silver_b", "obt_changes", line_changes(wide.where("at = 1").drop("at"), wide.where("at = 2").drop("at")))
+
+
 def revenue_restatement(spark: SparkSession, root: str, first_month: str = "2025-01-01", last_month: str = "2026-05-01",
                         now: str = "2026-06-30 03:00:00", lake: Lake | None = None) -> DataFrame:
     """Each store's monthly revenue as reported at month end and as it stands now, with the causes of the difference.
