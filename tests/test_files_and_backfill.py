@@ -51,6 +51,8 @@ def test_backfill_writes_only_the_months_that_change(spark, sf001, lake):
     parts = [f.getPath().getName() for f in lake._fs(lake.current_path(layer, name))[1].listStatus(lake._Path(lake.current_path(layer, name)))]
     months = {p.split("=")[1] for p in parts if p.startswith("order_month")}
     assert {"2026-04", "2026-05", "2026-06"} <= months and len(months) < 10
+    # The fact is stored by month at once, without another copy.
+    assert "fact_orders" not in lake.tables("runs")
     once = lake.write("test", "once", once)
     again = backfill.backfill(lake, lake.read("silver_b", "obt"), "2026-04-01 00:00:00", "2026-07-01 00:00:00", F.lit("2026-06-30 06:00:00").cast("timestamp_ntz"))
     assert once.exceptAll(again).isEmpty() and again.exceptAll(once).isEmpty()

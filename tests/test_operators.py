@@ -247,3 +247,21 @@ def test_intervals_of_landed_rows_take_one_shuffle(spark):
 def test_lake_tables_are_stored_with_a_dense_compression(spark, lake):
     lake.write("gold", "numbers", spark.range(5))
     assert all(f.endswith(".zstd.parquet") for f in lake.read("gold", "numbers").inputFiles())
+
+
+def test_lookup_within_a_joined_relation_gives_the_same_rows(spark):
+    tables = {
+        "orders": spark.createDataFrame([(1,), (2,), (3,)], "order_id long"),
+        "lines": spark.createDataFrame([(1, 7), (1, 8), (2, None), (9, 7)], "order_id long, product_id long"),
+        "products": spark.createDataFrame([(7, "x"), (7, "y"), (None, "z")], "product_id long, name string"),
+    }
+    lookup = {"ref": "products", "alias": "p", "on": "l.product_id = p.product_id"}
+    spec = {"base": {"ref": "orders", "alias": "o"},
+            "joins": [{"ref": "lines", "alias": "l", "type": "inner", "on": "o.order_id = l.order_id"}, lookup],
+            "columns": [{"expr": "o.order_id"}, {"expr": "l.product_id"}, {"expr": "p.name"}]}
+    within = {**spec, "joins": [spec["joins"][0], {**lookup, "within": "l"}]}
+    plain, early = build_wide(tables, spec), build_wide(tables, within)
+    assert plain.exceptAll(early).isEmpty() and early.exceptAll(plain).isEmpty() and early.count() == 4
+    for bad in ({"within": "o"}, {"within": "l", "type": "inner"}):
+        with pytest.raises(SpecError):
+            parse_spec({**spec, "joins": [spec["joins"][0], {**lookup, **bad}]})

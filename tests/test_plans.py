@@ -41,6 +41,14 @@ def test_wide_table_plan_has_no_cartesian_product_or_python(spark, sf001):
     assert "ReadSchema: struct<order_item_id:bigint,order_id:bigint,product_id:bigint,quantity:int,unit_price" in p
 
 
+def test_lines_meet_their_products_before_their_orders(spark, sf001):
+    c = JobContext(spark, sf001)
+    wide = retail.obt({f"stg_{t.name}": c.landed(t.name) for t in landing.SOURCE_TABLES})
+    joins = [line for line in wide._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+    # The outermost join comes first: no lookup shuffles the wide rows.
+    assert "Inner" in joins[0] and len(joins) == 5
+
+
 def test_reports_read_the_written_wide_table(spark, sf001):
     for report in (reports.daily_store_revenue, reports.monthly_category_revenue, reports.product_pair_affinity):
         p = plan(report(spark, sf001))

@@ -31,7 +31,9 @@ def _months(*facts: DataFrame) -> list[str]:
 
 
 def store_by_month(lake: Lake, fact: DataFrame) -> None:
-    lake.write_parts(*TABLE, _with_month(fact), MONTH, _months(fact))
+    """Write the whole fact, with the lines of each month brought together."""
+    lines = _with_month(fact.drop("line_amount", "total_amount")).hint("rebalance", MONTH)
+    lake.write(*TABLE, retail.with_amounts(lines), partition_by=[MONTH])
 
 
 def backfill(lake: Lake, wide: DataFrame, start: str, end: str, run_ts: Column) -> DataFrame:
@@ -57,5 +59,5 @@ def fact_backfill(spark: SparkSession, root: str, start: str = "2026-04-01 00:00
                   run_ts: str = DEFAULT_RUN_TS, lake: Lake | None = None) -> DataFrame:
     """Keep the fact over every daily run, then backfill a quarter of it."""
     c = JobContext(spark, root, lake=lake, run_ts=run_ts, label="backfill")
-    store_by_month(c.lake, c.lake.write("runs", "fact_orders", fact_after_runs(c, RunAxis.of(c))))
+    store_by_month(c.lake, fact_after_runs(c, RunAxis.of(c)))
     return backfill(c.lake, c.obt, start, end, c.run_ts)

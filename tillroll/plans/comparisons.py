@@ -83,7 +83,7 @@ def wide_at_both(c: JobContext, since: str, until: str) -> DataFrame:
     # Rows meet only if they stood at the same instant.
     at, joins = f"{spec['base']['alias']}.at", []
     for j in spec["joins"]:
-        joins.append({**j, "on": f"{j['on']} and ({at} & {j['alias']}.at) <> 0"})
+        joins.append({**j, "within": None, "on": f"{j['on']} and ({at} & {j['alias']}.at) <> 0"})
         at = f"({at} & coalesce({j['alias']}.at, 3))"
     columns = []
     for x in spec["columns"]:

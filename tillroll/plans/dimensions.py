@@ -24,8 +24,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.scalars import SENTINEL_MARK, line_amount, ntz
+from tillroll.functions.scalars import SENTINEL_MARK, ntz
 from tillroll.operators.history import history_from_runs, version_at
+from tillroll.operators.incremental import is_small
 from tillroll.operators.intervals import asof_join, expand, index_runs, interval_max, islands, version_intervals
 from tillroll.operators.runs import RUN_AT, rows_as_of, versions_as_of, write_run_log
 from tillroll.plans import retail
@@ -142,14 +143,17 @@ def table_intervals(c: JobContext, axis: RunAxis, table: str) -> DataFrame:
     return version_intervals(rows, key, axis.n)
 
 
-def _split_on_first(seg: DataFrame, col: str, parent: DataFrame, parent_key: str) -> DataFrame:
+def _split_on_first(c: JobContext, axis: RunAxis, seg: DataFrame, col: str, parent: str) -> DataFrame:
     """Null ``col`` in the runs before its parent key first appears (the lookup finds nothing).
 
     Each segment becomes at most two pieces, [start, first) without the id
     and [first, end) with it, produced by one ``explode``; the parent side
-    is one row per parent key.
+    is one row per parent key, and the segments are only shuffled if it is large.
     """
-    first = parent.groupBy(F.col(parent_key).alias("_pk")).agg(F.min("start").alias("_first"))
+    first = index_runs(c.landed(parent), axis.runs).groupBy(F.col(landing.BY_NAME[parent].key).alias("_pk")).agg(
+        F.min("run_idx").alias("_first"))
+    if is_small(first):
+        first = F.broadcast(first)
     j = seg.join(first, seg[col] == first["_pk"], "left").drop("_pk")
     cut = F.coalesce(F.col("_first"), F.col("end"))
     pieces = F.array(
@@ -184,9 +188,8 @@ def order_segments(c: JobContext, axis: RunAxis) -> DataFrame:
         F.least("end", "_oe").alias("end"),
         "order_date", "order_status", "customer_id", "store_id", "employee_id",
     ).where(F.col("start") < F.col("end"))
-    seg = _split_on_first(seg, "customer_id", table_intervals(c, axis, "customers"), "customer_id")
-    seg = _split_on_first(seg, "store_id", table_intervals(c, axis, "stores"), "store_id")
-    seg = _split_on_first(seg, "employee_id", table_intervals(c, axis, "employees"), "employee_id")
+    for col, parent in (("customer_id", "customers"), ("store_id", "stores"), ("employee_id", "employees")):
+        seg = _split_on_first(c, axis, seg, col, parent)
     return seg
 
 
@@ -271,6 +274,30 @@ def stored_segments(c: JobContext, axis: RunAxis) -> DataFrame:
     return c.lake.write("runs", "order_segments", order_segments(c, axis))
 
 
+def _taken_lines(c: JobContext, axis: RunAxis, segments: DataFrame | None) -> DataFrame:
+    """The lines of :func:`fact_changes` without the columns that their others give."""
+    segments = segments if segments is not None else stored_segments(c, axis)
+    items = table_intervals(c, axis, "order_items").where(retail.STAGING["order_items"].valid()).select(
+        "order_item_id", "order_id", "product_id", "quantity", "unit_price", F.col("start").alias("_from"), F.col("end").alias("_to"))
+    # The stretches of runs in which a product is staged: mostly one, and never more than there are runs.
+    products = islands(table_intervals(c, axis, "products").where(retail.STAGING["products"].valid()), "product_id").groupBy(
+        "product_id").agg(F.collect_list(F.struct("start", "end")).alias("_staged"))
+    # Products are looked up before the orders, while the lines are narrow.
+    lines = expand(
+        items.join(products, "product_id", "left").join(order_takes(segments, axis), "order_id")
+        .withColumn("start", F.greatest("start", "_from")).withColumn("end", F.least("end", "_to"))
+    )
+    run = F.col("run_idx")
+    staged = F.exists("_staged", lambda stretch: (stretch["start"] <= run) & (run < stretch["end"]))
+    return axis.instant(lines.withColumn("product_id", F.when(staged, F.col("product_id")))).select(
+        *[x for x in retail.FACT_COLUMNS if x != "line_amount"], RUN_AT)
+
+
+def _fact_rows(lines: DataFrame) -> DataFrame:
+    return retail.with_amounts(lines).select(
+        *retail.FACT_COLUMNS, "total_amount", F.col(RUN_AT).alias(retail.PROCESSED_AT), RUN_AT)
+
+
 def fact_changes(c: JobContext, axis: RunAxis, segments: DataFrame | None = None) -> DataFrame:
     """The lines that each run's inclusive-watermark merge writes to the fact, stamped with the run.
 
@@ -278,29 +305,12 @@ def fact_changes(c: JobContext, axis: RunAxis, segments: DataFrame | None = None
     whose order date is at or after the fact's latest order date and replaces
     their fact rows.
     """
-    segments = segments if segments is not None else stored_segments(c, axis)
-    items = table_intervals(c, axis, "order_items").where(retail.STAGING["order_items"].valid()).select(
-        "order_item_id", "order_id", "product_id", "quantity", "unit_price", line_amount().alias("line_amount"),
-        F.col("start").alias("_from"), F.col("end").alias("_to"))
-    lines = expand(
-        items.join(order_takes(segments, axis), "order_id")
-        .withColumn("start", F.greatest("start", "_from")).withColumn("end", F.least("end", "_to"))
-    ).drop("start", "end", "_from", "_to")
-    products = table_intervals(c, axis, "products").select(
-        F.col("product_id").alias("_pid"), "start", retail.STAGING["products"].valid().alias("_staged")
-    )
-    looked = asof_join(
-        lines.withColumn("_pid", F.col("product_id")), products, "_pid", "run_idx", "start", ["_staged"],
-        salt_by="order_item_id",
-    )
-    looked = looked.withColumn("product_id", F.when(F.coalesce(F.col("_staged"), F.lit(False)), F.col("product_id")))
-    return axis.instant(looked).select(
-        *retail.FACT_COLUMNS, F.col("line_amount").alias("total_amount"), F.col("run_at").alias(retail.PROCESSED_AT), RUN_AT)
+    return _fact_rows(_taken_lines(c, axis, segments))
 
 
 def fact_after_runs(c: JobContext, axis: RunAxis, segments: DataFrame | None = None) -> DataFrame:
     """The order-line fact after the last of those merges."""
-    return rows_as_of(fact_changes(c, axis, segments), "order_item_id").drop(RUN_AT)
+    return _fact_rows(rows_as_of(_taken_lines(c, axis, segments), "order_item_id")).drop(RUN_AT)
 
 
 def fact_orders_incremental(spark, root, lake=None) -> DataFrame:
