@@ -249,6 +249,25 @@ def test_lake_tables_are_stored_with_a_dense_compression(spark, lake):
     assert all(f.endswith(".zstd.parquet") for f in lake.read("gold", "numbers").inputFiles())
 
 
+def test_merging_few_known_keys_leaves_stored_rows_in_place(spark, monkeypatch):
+    target = spark.range(1000).selectExpr("id as k", "'old' as v")
+    batch = spark.createDataFrame([(5, "new"), (2000, "new"), (None, "new")], "k long, v string")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        merged = upsert(target, batch, "k")
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+        monkeypatch.setattr("tillroll.operators.incremental.BROADCAST_KEYS", 0)
+        shuffled = upsert(target, batch, "k")
+        assert [line for line in plan.splitlines() if "LeftAnti" in line and "BroadcastHashJoin" in line]
+        for result in (merged, shuffled):
+            assert result.count() == 1002
+            assert {r.k for r in result.where("v = 'new'").collect()} == {5, 2000, None}
+    finally:
+        spark.conf.set(threshold, before)
+
+
 def test_lookup_within_a_joined_relation_gives_the_same_rows(spark):
     tables = {
         "orders": spark.createDataFrame([(1,), (2,), (3,)], "order_id long"),
