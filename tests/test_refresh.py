@@ -74,3 +74,9 @@ def test_replay_keeps_every_run_without_a_stored_row_for_each(spark, sf001, lake
     counts = {r.table_name: r.row_count for r in refresh.lakehouse_daily_replay(spark, sf001, lake=lake).collect()}
     for name in ("dim_orders", "dim_customers"):
         assert counts[name] == lake.read("gold", name).count() > 20 * spark.read.parquet(lake.current_path("gold", name)).count()
+
+
+def test_rerun_without_changes_writes_no_staging_table_again(spark, sf001, lake):
+    refresh.rerun_report(spark, sf001, lake=lake)
+    assert {lake.version_count("silver_t", name) for name in lake.tables("silver_t")} == {1}
+    assert lake.version_count("silver_b", "obt") == 2
